@@ -136,7 +136,8 @@ def register_runs(scan_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     rejects = w.filter(~F.col("valid")).select(
         "run_id", *SCOPE, F.lit("orchestrate").alias("stage"), F.lit(tx.MANIFEST_REJECTED).alias("reason_code"),
         "errors", F.lit(None).cast("string").alias("payload_uri"),
-        F.to_json(F.struct("delivery_id", "run_id", "status", "received_at")).alias("record_json"))
+        F.to_json(F.struct("delivery_id", "run_id", "status", "received_at")).alias("record_json"),
+        F.lit(None).cast("string").alias("shard_id"), F.col("delivery_id").cast("string").alias("record_key"))
     return accepted, rejects, w
 
 
@@ -176,7 +177,7 @@ def _bounds(ttype: Column, value: Column) -> Column:
     cidr_ip = ipv4_to_long(F.regexp_extract(value, cidr_re, 1))
     cidr_n = F.regexp_extract(value, cidr_re, 2).try_cast("int")
     cidr_ok = value.rlike(cidr_re) & cidr_ip.isNotNull() & cidr_n.between(0, 32)
-    block = F.shiftleft(F.lit(1).cast("bigint"), F.lit(32) - cidr_n)
+    block = F.pow(F.lit(2), F.lit(32) - cidr_n).cast("bigint")
     cidr_first = F.floor(cidr_ip / block).cast("bigint") * block
 
     range_re = r"^([^-]*)-([^-]*)$"

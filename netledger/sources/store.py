@@ -32,7 +32,7 @@ class TableStore:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_cols)
            .parquet(self.path(table)))
-        return self.read(table)
+        return self.spark.read.schema(df.schema).parquet(self.path(table)).select(*df.columns)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
@@ -49,7 +49,7 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.path(table)}/_snapshots/{snapshot}")
         pointer = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"))
         pointer.coalesce(1).write.mode("overwrite").json(f"{self.path(table)}/_current")
-        return self.read_current(table)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path(table)}/_snapshots/{snapshot}")
 
     def current_snapshot(self, table: str) -> str | None:
         if not self.exists(f"{table}/_current"):
@@ -62,3 +62,7 @@ class TableStore:
         if snapshot is None:
             raise FileNotFoundError(f"table {table} has no published snapshot under {self.root}")
         return self.spark.read.parquet(f"{self.path(table)}/_snapshots/{snapshot}")
+
+    def read_current_as(self, table: str, schema) -> DataFrame:
+        snapshot = self.current_snapshot(table)
+        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/_snapshots/{snapshot}")
