@@ -92,7 +92,7 @@ def merge_os(resolved: DataFrame) -> DataFrame:
     c = resolved.filter(F.col("os_name").isNotNull() & F.col("os_accuracy").isNotNull()).select(
         *ASSET_KEY, "os_name", (F.col("os_accuracy") / 100).alias("confidence"), "observed_at", "observation_id")
     return (c.groupBy(*ASSET_KEY)
-             .agg(F.max_by(F.struct("os_name", "confidence", "observation_id"),
+             .agg(F.max_by(F.struct("os_name", "confidence", "observation_id", "observed_at"),
                            F.struct("confidence", "observed_at", "observation_id")).alias("w"))
              .select(*ASSET_KEY, "w.*"))
 
@@ -206,3 +206,48 @@ def export_asset_documents(assets: DataFrame) -> DataFrame:
     doc = F.struct(*[F.col(c) for c in assets.columns])
     dtype = assets.select(doc.alias("d")).schema["d"].dataType
     return assets.select(*ASSET_KEY, canonical_json(doc, dtype).alias("asset_json"))
+
+
+def fold_parts(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Merge two sets of merge-state tables with the same rules as the merge itself.
+
+    Every rule is associative and idempotent (min, max, set union, max_by over a full
+    ordering, distinct evidence), so folding new sightings into stored state gives the
+    same rows as merging everything at once, and folding the same sightings twice
+    changes nothing.
+    """
+    def u(name: str) -> DataFrame:
+        return old[name].unionByName(new[name].select(*old[name].columns))
+
+    life = u("lifecycle").groupBy(*ASSET_KEY).agg(F.min("first_seen").alias("first_seen"),
+                                                  F.max("last_seen").alias("last_seen"))
+    names = (u("names").groupBy(*ASSET_KEY, "kind", "value")
+             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                  F.max("confidence").alias("confidence")))
+    addresses = (u("addresses").groupBy(*ASSET_KEY, "ip", "mac")
+                 .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                      F.max("confidence").alias("confidence")))
+    services = (u("services").groupBy(*ASSET_KEY, *SERVICE_KEY)
+                .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                     F.array_sort(F.array_distinct(F.flatten(F.collect_set("states")))).alias("states"),
+                     F.array_sort(F.array_distinct(F.flatten(F.collect_set("cpes")))).alias("cpes")))
+    evidence = (u("evidence").groupBy(*ASSET_KEY, "observation_id")
+                .agg(F.min("observed_at").alias("observed_at"), F.min("run_id").alias("run_id"),
+                     F.min("shard_id").alias("shard_id"), F.min("raw_uri").alias("raw_uri")))
+    labels = (u("labels").groupBy(*ASSET_KEY, "label_key")
+              .agg(F.max_by(F.struct("label_value", "source_kind", "observed_at", "observation_id"),
+                            _label_order()).alias("w"))
+              .select(*ASSET_KEY, "label_key", "w.*"))
+    os = (u("os").groupBy(*ASSET_KEY)
+          .agg(F.max_by(F.struct("os_name", "confidence", "observation_id", "observed_at"),
+                        F.struct("confidence", "observed_at", "observation_id")).alias("w"))
+          .select(*ASSET_KEY, "w.*"))
+    return {"lifecycle": life, "names": names, "addresses": addresses, "services": services,
+            "evidence": evidence, "labels": labels, "os": os}
+
+
+def with_activity(lifecycle_state: DataFrame, as_of: Column, days: int = FRESHNESS_DAYS) -> DataFrame:
+    """Lifecycle state with active and days_since_seen evaluated at as_of."""
+    active, silent = lifecycle(F.col("first_seen"), F.col("last_seen"), as_of, days)
+    return lifecycle_state.select(*ASSET_KEY, "first_seen", "last_seen", active.alias("active"),
+                                  silent.alias("days_since_seen"))

@@ -296,7 +296,7 @@ def merge_labels(spark, tables_dir, as_of=None):
 
 
 def merge_os(spark, tables_dir, as_of=None):
-    return _merged(spark, tables_dir, as_of)[2]["os"]
+    return _merged(spark, tables_dir, as_of)[2]["os"].drop("observed_at")
 
 
 def asset_lifecycle(spark, tables_dir, as_of=None):
@@ -494,3 +494,27 @@ def address_moves(spark, tables_dir):
 def late_deliveries(spark, tables_dir):
     inv = _inv(spark, tables_dir)
     return reports.late_deliveries(inv.table("scan_payloads"), inv.table("source_records"))
+
+
+# Whole-history jobs
+
+def backfill_inventory(spark, tables_dir, as_of=None):
+    from netledger.plans import backfill
+    inv = _inv(spark, tables_dir)
+    return backfill.backfill_inventory(inv, _store(spark, "backfill_inventory"), _as_of(inv, as_of))
+
+
+def replay_run_idempotence(spark, tables_dir, as_of=None):
+    from netledger.plans import backfill
+    inv = _inv(spark, tables_dir)
+    return backfill.replay_run_idempotence(inv, _store(spark, "replay_run_idempotence"), _as_of(inv, as_of))
+
+
+def rebuild_late_history(spark, tables_dir):
+    from netledger.plans import backfill
+    return backfill.rebuild_late_history(_inv(spark, tables_dir))
+
+
+def update_inventory_stream(spark, tables_dir):
+    from netledger.streaming.inventory_stream import update_inventory_stream as run
+    return run(spark, tables_dir)

@@ -117,9 +117,9 @@ def compute_changes_job(inv: Inventory, store: TableStore) -> DataFrame:
 
 
 def resolve_merge_job(inv: Inventory, store: TableStore, as_of: Column) -> DataFrame:
-    """Quarantine keyless observations, keep narrow merge state, validate and publish assets,
-    append history and change events."""
-    write_quarantine(store, inv.keyless_quarantine)
+    """Keep narrow merge state, validate and publish assets, append history and change
+    events, and quarantine keyless observations and invalid assets (one write, so a
+    retry replaces the stage's partitions whole)."""
     resolved = inv.resolved_as_of(as_of)
     parts = merge.merged_parts(resolved, as_of)
     stored = {name: store.publish(df, f"merge_state/{name}") for name, df in parts.items()}
@@ -128,11 +128,13 @@ def resolve_merge_job(inv: Inventory, store: TableStore, as_of: Column) -> DataF
     exported = merge.export_asset_documents(docs)
     checked = exported.withColumn("errors", history.asset_document_errors(
         F.col("asset_json"), F.col("asset_id"), F.col("tenant_ref"), F.col("zone_ref")))
-    write_quarantine(store, observations.quarantine_rows(
+    invalid_assets = observations.quarantine_rows(
         checked.filter(F.size("errors") > 0).withColumn("run_id", F.lit(None).cast("string"))
         .withColumn("shard_id", F.lit(None).cast("string")),
         "entity_resolve_merge", "ASSET_SCHEMA_VALIDATION_FAILED", F.col("errors"), F.lit(None).cast("string"),
-        F.struct("asset_id"), F.col("asset_id")))
+        F.struct("asset_id"), F.col("asset_id"))
+    cols = observations.QUARANTINE_COLUMNS
+    write_quarantine(store, inv.keyless_quarantine.select(*cols).unionByName(invalid_assets.select(*cols)))
     store.publish(checked.filter(F.size("errors") == 0).drop("errors"), "assets_current")
     hist = store.write_partitions(history_rows(inv), "history", ["run_id"])
     store.write_partitions(changes_of_history(hist), "changes", ["run_id"])

@@ -69,10 +69,15 @@ def new_store_path(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Cut lineage of an intermediate that several branches read.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, so a lost
-    executor costs a re-read, not a recomputation; without a checkpoint folder
+    The frame is written once as Parquet into the session's checkpoint folder (shared
+    storage on a cluster) and read back, so a lost executor costs a re-read, not a
+    recomputation, and the input is computed exactly once. Without a checkpoint folder
     it falls back to a persisted frame that Spark can rebuild from lineage.
     """
-    if checkpoint_root(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist()
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root is None:
+        return df.persist()
+    path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
