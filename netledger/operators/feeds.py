@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netledger.functions import taxonomy as tx
+from netledger.functions.binding import let
 from netledger.operators.observations import SERVICE_TYPE, canonicalize, quarantine_rows, validate
 
 # Keys the observation schema allows, per object.
@@ -78,28 +79,46 @@ def _present(v: Column) -> Column:
 
 
 def json_record_errors(body: Column) -> Column:
-    """Problems of a raw JSON observation body; an unparseable body or non-object is one problem."""
-    v = F.try_parse_json(body)
-    src, subj, osg, labels = _get(v, "source"), _get(v, "subject"), _get(v, "os_guess"), _get(v, "labels")
+    """Problems of a raw JSON observation body; an unparseable body or non-object is one problem.
+
+    The body is parsed once; each checked object is extracted once and bound.
+    """
+    return let(F.try_parse_json(body), _variant_errors)
+
+
+def _variant_errors(v: Column) -> Column:
+    parts = F.struct(
+        _get(v, "source").alias("src"), _get(v, "subject").alias("subj"), _get(v, "os_guess").alias("osg"),
+        _get(v, "labels").alias("labels"), _get(v, "services").alias("services_v"),
+        F.try_variant_get(v, "$.subject.names", "array<variant>").alias("name_items"),
+        F.try_variant_get(v, "$.subject.addresses", "array<variant>").alias("addresses"),
+        F.try_variant_get(v, "$.services", "array<variant>").alias("services"),
+        F.try_variant_get(v, "$.labels", "map<string,variant>").alias("label_values"),
+    )
+    return F.when(v.isNull(), F.array(F.lit("/:unparseable"))) \
+            .when(~_type(v).startswith("OBJECT"), F.array(F.lit("/:type"))) \
+            .otherwise(let(parts, lambda p: _object_errors(v, p)))
+
+
+def _object_errors(v: Column, p: Column) -> Column:
+    src, subj, osg, labels = p["src"], p["subj"], p["osg"], p["labels"]
     names = _get(subj, "names")
-    addresses = F.try_variant_get(v, "$.subject.addresses", "array<variant>")
-    services = F.try_variant_get(v, "$.services", "array<variant>")
-    name_items = F.try_variant_get(v, "$.subject.names", "array<variant>")
-    label_values = F.try_variant_get(v, "$.labels", "map<string,variant>")
+    addresses, services, name_items, label_values = p["addresses"], p["services"], p["name_items"], p["label_values"]
 
     def wrong(cond: Column, message: str) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), F.lit(message))
 
+    version = _get(v, "schema_version")
     shape = F.array_compact(F.array(
         wrong(F.try_variant_get(v, "$.schema_version", "string").isNull()
-              | (_type(_get(v, "schema_version")) != "STRING")
+              | (_type(version) != "STRING")
               | (F.try_variant_get(v, "$.schema_version", "string") != tx.SCHEMA_VERSION), "/schema_version:const"),
         wrong(_present(src) & ~_is_object(src), "/source:type"),
         wrong(_present(subj) & ~_is_object(subj), "/subject:type"),
         wrong(_present(names) & ~_type(names).startswith("ARRAY"), "/subject/names:type"),
         wrong(_present(_get(subj, "addresses")) & ~_type(_get(subj, "addresses")).startswith("ARRAY"),
               "/subject/addresses:type"),
-        wrong(_present(_get(v, "services")) & ~_type(_get(v, "services")).startswith("ARRAY"), "/services:type"),
+        wrong(_present(p["services_v"]) & ~_type(p["services_v"]).startswith("ARRAY"), "/services:type"),
         wrong(_present(osg) & ~_is_object(osg), "/os_guess:type"),
         wrong(_present(_get(osg, "accuracy"))
               & ~(_type(_get(osg, "accuracy")).isin("BIGINT", "DOUBLE", "FLOAT")
@@ -146,11 +165,7 @@ def json_record_errors(body: Column) -> Column:
         F.when(_is_object(osg), _object_checks(osg, "/os_guess", OS_KEYS, STRING_FIELDS["os"]))
         .otherwise(F.array().cast("array<string>")),
     )
-    all_errors = F.array_sort(F.concat(shape, top, nested, name_errors, label_errors, address_errors,
-                                       service_errors))
-    return F.when(v.isNull(), F.array(F.lit("/:unparseable"))) \
-            .when(~_is_object(v), F.array(F.lit("/:type"))) \
-            .otherwise(all_errors)
+    return F.array_sort(F.concat(shape, top, nested, name_errors, label_errors, address_errors, service_errors))
 
 
 def check_json_records(source_records: DataFrame) -> DataFrame:
@@ -160,9 +175,17 @@ def check_json_records(source_records: DataFrame) -> DataFrame:
                     "errors")
 
 
-def typed_records(checked_records: DataFrame) -> DataFrame:
-    """Records that passed the checks, read with the observation schema."""
-    return checked_records.withColumn("b", F.from_json("body", FEED_SCHEMA))
+def check_records(source_records: DataFrame) -> DataFrame:
+    """Every record with its pre-typing ``errors`` and, where there are none, its typed body ``b``.
+
+    The body is checked and typed in one pass and then dropped. Callers that split the
+    result into valid and quarantined rows should store it first (see
+    ``Inventory.feed_checked``): a filter on ``errors`` would otherwise be pushed into
+    each branch's scan and the check would run once per branch.
+    """
+    checked = source_records.withColumn("errors", json_record_errors(F.col("body")))
+    typed = checked.withColumn("b", F.when(F.size("errors") == 0, F.from_json("body", FEED_SCHEMA)))
+    return typed.drop("body")
 
 
 def adapt_source_records(typed: DataFrame) -> DataFrame:
@@ -198,20 +221,20 @@ def adapted_summary(adapted: DataFrame) -> DataFrame:
         "os_name", "os_accuracy", F.size("services").alias("service_count"))
 
 
-def ingest_source_records(source_records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def ingest_source_records(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Valid canonical feed observations, quarantine rows, and the dropped re-sent copies.
 
-    Re-sent copies (same scope and observation id) keep only the earliest received row
-    (ties: smaller record_id); the rest are dropped silently. The choice is an aggregate,
-    so a hot device's many copies collapse before the shuffle.
+    ``checked`` is the output of ``check_records``. Re-sent copies (same scope and
+    observation id) keep only the earliest received row (ties: smaller record_id); the
+    rest are dropped silently. The choice is an aggregate with a partial (map-side)
+    phase, so a hot device's many copies collapse before the shuffle.
     """
-    checked = source_records.withColumn("errors", json_record_errors(F.col("body")))
     failed = checked.filter(F.size("errors") > 0)
     failed_q = quarantine_rows(
         failed.withColumn("run_id", F.lit(None).cast("string")).withColumn("shard_id", F.lit(None).cast("string")),
         "normalize_validate", tx.OBSERVATION_INVALID, F.col("errors"), F.lit(None).cast("string"),
         F.struct("record_id", "source_kind", "source_name", "device_ref"), F.col("record_id"))
-    adapted = adapt_source_records(typed_records(checked.filter(F.size("errors") == 0).drop("errors")))
+    adapted = adapt_source_records(checked.filter(F.size("errors") == 0).drop("errors"))
     keyed = adapted.filter(F.col("observation_id").isNotNull())
     cols = [c for c in adapted.columns if c not in ("tenant_ref", "zone_ref", "observation_id")]
     kept = (keyed.groupBy("tenant_ref", "zone_ref", "observation_id")

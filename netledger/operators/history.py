@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netledger.functions import taxonomy as tx
+from netledger.functions.binding import let
 from netledger.functions.hashing import rfc3339, stable_hash
 
 ASSET_KEY = ["tenant_ref", "zone_ref", "asset_id"]
@@ -76,13 +77,18 @@ def _top_level(doc: Column) -> Column:
 def changed_fields(prev_json: Column, cur_json: Column) -> Column:
     """Sorted top-level keys whose JSON values differ (one-sided keys count); null when
     either document is missing or does not parse."""
-    a, b = _top_level(prev_json), _top_level(cur_json)
-    keys = F.array_union(F.map_keys(a), F.map_keys(b))
-    differ = F.filter(keys, lambda k: (F.array_contains(F.map_keys(a), k) != F.array_contains(F.map_keys(b), k))
-                      | ~F.try_element_at(a, k).eqNullSafe(F.try_element_at(b, k)))
-    parses = F.try_parse_json(prev_json).isNotNull() & F.try_parse_json(cur_json).isNotNull() \
-        & a.isNotNull() & b.isNotNull()
-    return F.when(parses, F.array_sort(differ))
+    both = F.struct(_top_level(prev_json).alias("a"), _top_level(cur_json).alias("b"),
+                    (F.try_parse_json(prev_json).isNotNull() & F.try_parse_json(cur_json).isNotNull())
+                    .alias("parses"))
+
+    def diff(p: Column) -> Column:
+        a, b = p["a"], p["b"]
+        keys = F.array_union(F.map_keys(a), F.map_keys(b))
+        differ = F.filter(keys, lambda k: (F.array_contains(F.map_keys(a), k) != F.array_contains(F.map_keys(b), k))
+                          | ~F.try_element_at(a, k).eqNullSafe(F.try_element_at(b, k)))
+        return F.when(p["parses"] & a.isNotNull() & b.isNotNull(), F.array_sort(differ))
+
+    return let(both, diff)
 
 
 def compute_asset_changes(versions: DataFrame) -> DataFrame:
@@ -174,8 +180,14 @@ def _vtype(v: Column) -> Column:
 
 
 def asset_document_errors(doc: Column, asset_id: Column, tenant: Column, zone: Column) -> Column:
-    """Broken rules of a stored asset document (each bad list entry counts)."""
-    v = F.try_parse_json(doc)
+    """Broken rules of a stored asset document (each bad list entry counts).
+
+    The document is parsed once per row and shared by every rule.
+    """
+    return let(F.try_parse_json(doc), lambda v: _document_errors(v, asset_id, tenant, zone))
+
+
+def _document_errors(v: Column, asset_id: Column, tenant: Column, zone: Column) -> Column:
 
     def rule(cond: Column, msg: str) -> Column:
         return F.when(F.coalesce(cond, F.lit(True)), F.lit(msg))
@@ -245,10 +257,10 @@ def validate_assets(snapshots: DataFrame) -> DataFrame:
 
 def trace_evidence(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Each evidence entry of parseable stored documents, with whether its run is registered."""
-    ev = F.try_variant_get(F.try_parse_json("asset_json"), "$.evidence",
-                           "array<struct<run_id:string, observation_id:string>>")
-    e = (snapshots.filter(_doc_parses(F.col("asset_json")))
-                  .select("snapshot_id", "tenant_ref", "zone_ref", F.posexplode(F.coalesce(ev, F.array()))
+    ev = let(F.try_parse_json("asset_json"), lambda v: F.when(
+        F.schema_of_variant(v).startswith("OBJECT"),
+        F.try_variant_get(v, "$.evidence", "array<struct<run_id:string, observation_id:string>>")))
+    e = (snapshots.select("snapshot_id", "tenant_ref", "zone_ref", F.posexplode(F.coalesce(ev, F.array()))
                           .alias("position", "e"))
                   .select("snapshot_id", "tenant_ref", "zone_ref", "position", F.col("e.run_id").alias("run_id"),
                           F.col("e.observation_id").alias("observation_id")))

@@ -88,9 +88,19 @@ class Inventory:
 
     # Feed observations
 
+    @cached_property
+    def feed_checked(self) -> DataFrame:
+        """Feed records checked and typed once, stored before valid and rejected rows split."""
+        return self._keep(feeds.check_records(self.table("source_records")))
+
+    @property
+    def feed_passing(self) -> DataFrame:
+        """Typed feed records that passed the pre-typing checks."""
+        return self.feed_checked.filter(F.size("errors") == 0).drop("errors")
+
     @cached_property
     def feed_ingested(self):
-        return feeds.ingest_source_records(self.table("source_records"))
+        return feeds.ingest_source_records(self.feed_checked)
 
     @property
     def feed_valid(self) -> DataFrame:

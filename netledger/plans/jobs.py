@@ -166,9 +166,7 @@ def check_json_records(spark, tables_dir):
 
 
 def adapt_source_records(spark, tables_dir):
-    records = _inv(spark, tables_dir).table("source_records")
-    passing = records.filter(F.size(feeds.json_record_errors(F.col("body"))) == 0)
-    return feeds.adapted_summary(feeds.adapt_source_records(feeds.typed_records(passing)))
+    return feeds.adapted_summary(feeds.adapt_source_records(_inv(spark, tables_dir).feed_passing))
 
 
 def ingest_source_records(spark, tables_dir):
@@ -179,9 +177,7 @@ def ingest_source_records(spark, tables_dir):
 
 def canonicalize_observations(spark, tables_dir):
     inv = _inv(spark, tables_dir)
-    records = inv.table("source_records")
-    passing = records.filter(F.size(feeds.json_record_errors(F.col("body"))) == 0)
-    feed = feeds.adapt_source_records(feeds.typed_records(passing))
+    feed = feeds.adapt_source_records(inv.feed_passing)
     scan = observations.scan_observations(inv.hosts)
     cols = ["observation_id", "tenant_ref", "zone_ref", "names", "addresses"]
     both = scan.select(*cols).unionByName(feed.select(*cols))
@@ -190,9 +186,7 @@ def canonicalize_observations(spark, tables_dir):
 
 def validate_observations(spark, tables_dir):
     inv = _inv(spark, tables_dir)
-    records = inv.table("source_records")
-    passing = records.filter(F.size(feeds.json_record_errors(F.col("body"))) == 0)
-    feed = feeds.adapt_source_records(feeds.typed_records(passing)).drop("received_at")
+    feed = feeds.adapt_source_records(inv.feed_passing).drop("received_at")
     scan = observations.scan_observations(inv.hosts)
     both = scan.unionByName(feed.select(*scan.columns))
     return observations.validate_observations(observations.validate(observations.canonicalize(both)))

@@ -15,7 +15,8 @@ from netledger.operators import artifacts as art
 from netledger.operators import history, merge, observations
 from netledger.operators.manifests import RUN_KEY, fingerprint_manifests, upsert_runs
 from netledger.plans.inventory import Inventory
-from netledger.sources.store import TableStore
+from netledger.session import materialize
+from netledger.sources.store import TableStore, clustered
 
 QUARANTINE_PARTITIONS = ["stage", "run_id"]
 
@@ -43,8 +44,9 @@ def stage_artifacts_job(inv: Inventory, store: TableStore) -> DataFrame:
         pointers = pointers.join(store.read("artifacts").select(*art.ARTIFACT_KEY), art.ARTIFACT_KEY, "left_anti")
     pointers = pointers.persist()
     payloads = art.with_content(pointers.select("artifact_seq", *art.ARTIFACT_KEY), inv.table("scan_payloads"))
-    payloads.write.mode("append").partitionBy("run_id", "shard_id").parquet(store.path("raw_payloads"))
-    pointers.write.mode("append").partitionBy("run_id").parquet(store.path("artifacts"))
+    (clustered(payloads, ["run_id", "shard_id"]).write.mode("append").partitionBy("run_id", "shard_id")
+     .parquet(store.path("raw_payloads")))
+    clustered(pointers, ["run_id"]).write.mode("append").partitionBy("run_id").parquet(store.path("artifacts"))
     pointers.unpersist()
     return store.read("artifacts")
 
@@ -112,7 +114,9 @@ def compute_changes_job(inv: Inventory, store: TableStore) -> DataFrame:
         F.col("errors"), F.lit(None).cast("string"), F.struct("change_id", "asset_id", "run_id", "observed_at"),
         F.col("change_id")))
     good = changes.filter(F.size("errors") == 0).drop("errors")
-    store.write_partitions(good, "changes", ["run_id"])
+    # Stored history references far more runs than are registered, so the change log is
+    # partitioned by day: partition count grows with time, not with data volume.
+    store.write_partitions(good.withColumn("day", F.to_date("observed_at")), "change_log", ["day"])
     return changes.drop("errors")
 
 
@@ -126,8 +130,8 @@ def resolve_merge_job(inv: Inventory, store: TableStore, as_of: Column) -> DataF
     summary = merge.asset_summary(stored)
     docs = merge.assemble_assets(stored, primary=merge.primary_keys_of_assets(resolved))
     exported = merge.export_asset_documents(docs)
-    checked = exported.withColumn("errors", history.asset_document_errors(
-        F.col("asset_json"), F.col("asset_id"), F.col("tenant_ref"), F.col("zone_ref")))
+    checked = materialize(exported.withColumn("errors", history.asset_document_errors(
+        F.col("asset_json"), F.col("asset_id"), F.col("tenant_ref"), F.col("zone_ref"))))
     invalid_assets = observations.quarantine_rows(
         checked.filter(F.size("errors") > 0).withColumn("run_id", F.lit(None).cast("string"))
         .withColumn("shard_id", F.lit(None).cast("string")),

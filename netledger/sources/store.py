@@ -18,6 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Gather each output partition's rows into few tasks before a partitioned write.
+
+    Without it every task writes one small file per partition value it holds. The
+    rebalance hint lets adaptive execution split a hot partition value over several
+    tasks and merge small ones, so file counts and task sizes both stay bounded.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -28,7 +38,7 @@ class TableStore:
 
     def write_partitions(self, df: DataFrame, table: str, partition_cols: list[str]) -> DataFrame:
         """Write rows so that rerunning replaces exactly the partitions it produces."""
-        (df.write.mode("overwrite")
+        (clustered(df, partition_cols).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_cols)
            .parquet(self.path(table)))

@@ -54,7 +54,25 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (XML documents, JSON bodies).
+CPU_HEAVY_TABLES = ("scan_payloads", "source_records")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table from a folder of Parquet tables with its declared schema."""
     ensure_utc(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if name in CPU_HEAVY_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy rows at least one task per core.
+
+    A large table arrives in many file splits and is left alone (no extra shuffle). A
+    table stored as a few large row groups would otherwise parse its documents in one
+    or two tasks; it is spread round-robin over the cluster's default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

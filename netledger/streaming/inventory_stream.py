@@ -28,7 +28,7 @@ from netledger.functions import taxonomy as tx
 from netledger.operators import artifacts as art
 from netledger.operators import feeds, identity, manifests, merge, observations, scan_xml
 from netledger.operators.manifests import RUN_KEY
-from netledger.session import new_store_path
+from netledger.session import materialize, new_store_path
 from netledger.sources.store import TableStore
 from netledger.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
@@ -56,7 +56,8 @@ class InventoryUpdater:
 
     def _feed_observations(self) -> DataFrame:
         if not self.store.exists("feed_observations"):
-            valid = feeds.ingest_source_records(self._table("source_records"))[0]
+            checked = materialize(feeds.check_records(self._table("source_records")))
+            valid = feeds.ingest_source_records(checked)[0]
             self.store.write_partitions(valid.withColumn("day", F.to_date("observed_at")), "feed_observations",
                                         ["day"])
         return self.store.read("feed_observations").drop("day")
