@@ -155,3 +155,27 @@ def derive_stage_events(runs: DataFrame, manifests: DataFrame, artifacts: DataFr
     chg = _event(per_run, "changes.completed", F.col("t"), F.struct("change_events_written"))
     return (started.unionByName(completed).unionByName(shard_started).unionByName(shard_done)
             .unionByName(norm).unionByName(dedup).unionByName(chg))
+
+
+# Reference SQL (DuckDB dialect) stating what stage_durations returns.
+STAGE_DURATIONS_SQL = """
+WITH e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_seq) AS copy FROM stage_events)
+  WHERE copy = 1
+),
+runs AS (
+  SELECT tenant_ref, zone_ref, run_id, CAST(NULL AS VARCHAR) AS shard_id, 'orchestrate' AS stage,
+    min(emitted_at) FILTER (WHERE event_type = 'run.started') AS s,
+    max(emitted_at) FILTER (WHERE event_type = 'run.completed') AS c
+  FROM e GROUP BY tenant_ref, zone_ref, run_id
+),
+shards AS (
+  SELECT tenant_ref, zone_ref, run_id, shard_id, 'scan_shard' AS stage,
+    min(emitted_at) FILTER (WHERE event_type = 'shard.started') AS s,
+    max(emitted_at) FILTER (WHERE event_type = 'shard.completed') AS c
+  FROM e WHERE shard_id IS NOT NULL GROUP BY tenant_ref, zone_ref, run_id, shard_id
+)
+SELECT tenant_ref, zone_ref, run_id, shard_id, stage,
+  (epoch_us(c) - epoch_us(s)) / 1e6 AS duration_seconds
+FROM (SELECT * FROM runs UNION ALL SELECT * FROM shards)
+"""

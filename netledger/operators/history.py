@@ -359,3 +359,90 @@ def field_diffs(versions: DataFrame, fmt: str = "field_list") -> DataFrame:
              .select(*ASSET_KEY, "run_id", "valid_from", F.lit(fmt).alias("format"), "path", "op",
                      F.col("from_raw").alias("from"), F.col("to_raw").alias("to"),
                      F.coalesce("to_sem", "from_sem").alias("semantic_type")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# history queries return; tests compare the DataFrame operators with it.
+
+_DISTINCT_VERSIONS_SQL = """
+versions AS (
+  SELECT DISTINCT tenant_ref, zone_ref, asset_id, run_id, valid_from, first_seen, last_seen, active, asset_json
+  FROM asset_snapshots
+),
+ordered AS (
+  SELECT *,
+    row_number() OVER w AS seq,
+    lead(valid_from) OVER w AS valid_to,
+    lag(active) OVER w AS prev_active
+  FROM versions
+  WINDOW w AS (PARTITION BY tenant_ref, zone_ref, asset_id
+               ORDER BY valid_from, run_id, first_seen NULLS FIRST, last_seen NULLS FIRST, active NULLS FIRST,
+                        asset_json NULLS FIRST)
+)"""
+
+CLOSED_VERSIONS_SQL = f"""
+WITH {_DISTINCT_VERSIONS_SQL}
+SELECT tenant_ref, zone_ref, asset_id, run_id, valid_from, valid_to, active FROM ordered
+"""
+
+_CHANGE_ID_SQL = """substr(sha256(tenant_ref || chr(10) || zone_ref || chr(10) || asset_id || chr(10) || run_id
+    || chr(10) || strftime(valid_from AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') || chr(10)), 1, 32)"""
+
+_FLIP_SQL = """CASE WHEN seq > 1 AND prev_active AND NOT active THEN 'deactivated'
+       WHEN seq > 1 AND NOT prev_active AND active THEN 'reactivated' END"""
+
+VERSION_CHANGE_EVENTS_SQL = f"""
+WITH {_DISTINCT_VERSIONS_SQL}
+SELECT {_CHANGE_ID_SQL} AS change_id, tenant_ref, zone_ref, asset_id, run_id, valid_from AS observed_at,
+  CASE WHEN seq = 1 THEN 'created' ELSE 'updated' END AS change_type
+FROM ordered
+"""
+
+LIFECYCLE_FLIPS_SQL = f"""
+WITH {_DISTINCT_VERSIONS_SQL}
+SELECT tenant_ref, zone_ref, asset_id, run_id, valid_from AS observed_at, {_FLIP_SQL} AS change_type
+FROM ordered
+WHERE {_FLIP_SQL} IS NOT NULL
+"""
+
+CURRENT_ASSETS_SQL = f"""
+WITH {_DISTINCT_VERSIONS_SQL},
+ranked AS (
+  SELECT *,
+    min(first_seen) OVER k AS all_first_seen,
+    max(last_seen) OVER k AS all_last_seen,
+    row_number() OVER (PARTITION BY tenant_ref, zone_ref, asset_id
+                       ORDER BY seq DESC) AS newest
+  FROM ordered
+  WINDOW k AS (PARTITION BY tenant_ref, zone_ref, asset_id)
+)
+SELECT tenant_ref, zone_ref, asset_id, all_first_seen AS first_seen, all_last_seen AS last_seen, active, asset_json
+FROM ranked WHERE newest = 1
+"""
+
+DUPLICATE_VERSIONS_SQL = """
+WITH copies AS (
+  SELECT tenant_ref, zone_ref, asset_id, valid_from, count(*) AS copies, count(DISTINCT run_id) AS runs
+  FROM asset_snapshots GROUP BY tenant_ref, zone_ref, asset_id, valid_from
+),
+versions AS (
+  SELECT tenant_ref, zone_ref, asset_id, valid_from, count(*) AS distinct_versions
+  FROM (SELECT DISTINCT tenant_ref, zone_ref, asset_id, run_id, valid_from, first_seen, last_seen, active, asset_json
+        FROM asset_snapshots)
+  GROUP BY tenant_ref, zone_ref, asset_id, valid_from
+)
+SELECT c.tenant_ref, c.zone_ref, c.asset_id, c.valid_from, c.copies, v.distinct_versions, c.runs
+FROM copies c JOIN versions v USING (tenant_ref, zone_ref, asset_id, valid_from)
+WHERE c.copies > 1
+"""
+
+DAILY_CHANGE_COUNTS_SQL = f"""
+WITH {_DISTINCT_VERSIONS_SQL},
+changes AS (
+  SELECT tenant_ref, zone_ref, asset_id, CAST(valid_from AT TIME ZONE 'UTC' AS DATE) AS day,
+    CASE WHEN seq = 1 THEN 'created' ELSE coalesce({_FLIP_SQL}, 'updated') END AS change_type
+  FROM ordered
+)
+SELECT tenant_ref, zone_ref, day, change_type, count(*) AS events, count(DISTINCT asset_id) AS assets
+FROM changes GROUP BY tenant_ref, zone_ref, day, change_type
+"""
