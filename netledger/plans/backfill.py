@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netledger.operators.manifests import RUN_KEY, with_defaults
+from netledger.operators import history
 from netledger.plans import pipeline
 from netledger.plans.inventory import Inventory
 from netledger.sources.store import TableStore
@@ -83,29 +84,45 @@ def replay_run_idempotence(inv: Inventory, store: TableStore, as_of: Column) ->
 
 
 def rebuild_late_history(inv: Inventory) -> DataFrame:
-    """Versions and changes of scopes where a run older than an already-arrived one came in,
+    """Versions and changes of scopes where runs older than the applied history arrived,
     rebuilt in event (run time) order from the earliest late run on.
 
-    A run arrives with its first delivery. It is late when a run of its scope that arrived
-    before it has a later run time. For each version from the rebuild point, the change
-    type in event order is given next to the type that arrival order would have produced.
+    The stored history is what has been applied; a scope's last applied time is its
+    latest stored version start. A registered run is late when its run time is before
+    that. For every version of an affected scope from the rebuild point on (stored and
+    newly arrived alike), the change type in event order is given next to the type that
+    applying in arrival order (stored history first, then runs as they arrived) would
+    have produced. Windows are per asset, so no task holds more than one asset's versions.
     """
+    asset = ["tenant_ref", "zone_ref", "asset_id"]
+    stored = (history.distinct_versions(inv.table("asset_snapshots"))
+              .select(*asset, "run_id", "valid_from", "active",
+                      F.lit(0).alias("arrival_rank"), F.col("valid_from").alias("arrived_at"),
+                      F.lit(False).alias("late_run")))
+    applied = stored.groupBy(*SCOPE).agg(F.max("valid_from").alias("applied_until"))
     arrival = (with_defaults(inv.table("scan_runs")).groupBy(*RUN_KEY)
                .agg(F.min("received_at").alias("arrived_at")))
     runs = (inv.runs.select(*RUN_KEY, F.coalesce("ended_at", "started_at").alias("run_ts"))
-            .join(arrival, RUN_KEY))
-    w = Window.partitionBy(*SCOPE).orderBy("arrived_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("late", F.coalesce(F.col("run_ts") < F.max("run_ts").over(w), F.lit(False)))
-    points = (runs.filter("late").groupBy(*SCOPE).agg(F.min("run_ts").alias("rebuild_from")))
-    hist = pipeline.history_rows(inv).join(runs.select(*RUN_KEY, "arrived_at", "late"), RUN_KEY)
-    asset = ["tenant_ref", "zone_ref", "asset_id"]
-    event_w = Window.partitionBy(*asset).orderBy("valid_from", "run_id")
-    arrival_w = Window.partitionBy(*asset).orderBy("arrived_at", "run_id")
-    typed = (hist.withColumn("valid_to", F.lead("valid_from").over(event_w))
-                 .withColumn("change_type", F.when(F.row_number().over(event_w) == 1, F.lit("created"))
-                             .otherwise(F.lit("updated")))
-                 .withColumn("arrival_change_type", F.when(F.row_number().over(arrival_w) == 1, F.lit("created"))
-                             .otherwise(F.lit("updated"))))
-    out = typed.join(points, SCOPE).filter(F.col("valid_from") >= F.col("rebuild_from"))
+            .join(arrival, RUN_KEY).join(applied, SCOPE, "left")
+            .withColumn("late", F.coalesce(F.col("run_ts") < F.col("applied_until"), F.lit(False))))
+    points = runs.filter("late").groupBy(*SCOPE).agg(F.min("run_ts").alias("rebuild_from"))
+    arrived = (pipeline.history_rows(inv).join(runs.select(*RUN_KEY, "arrived_at", "late"), RUN_KEY)
+               .select(*asset, "run_id", "valid_from", F.lit(True).alias("active"),
+                       F.lit(1).alias("arrival_rank"), "arrived_at", F.col("late").alias("late_run")))
+    affected = stored.unionByName(arrived).join(points, SCOPE)
+    event_w = Window.partitionBy(*asset).orderBy("valid_from", "run_id", "arrival_rank")
+    arrival_w = Window.partitionBy(*asset).orderBy("arrival_rank", "arrived_at", "run_id")
+
+    def change_type(w: Window) -> Column:
+        prev = F.lag("active").over(w)
+        return (F.when(F.row_number().over(w) == 1, F.lit("created"))
+                 .when(prev & ~F.col("active"), F.lit("deactivated"))
+                 .when(~prev & F.col("active"), F.lit("reactivated"))
+                 .otherwise(F.lit("updated")))
+
+    typed = (affected.withColumn("valid_to", F.lead("valid_from").over(event_w))
+                     .withColumn("change_type", change_type(event_w))
+                     .withColumn("arrival_change_type", change_type(arrival_w)))
+    out = typed.filter(F.col("valid_from") >= F.col("rebuild_from"))
     return out.select(*asset, "run_id", "valid_from", "valid_to", "change_type", "arrival_change_type",
-                      F.col("late").alias("late_run"), "rebuild_from")
+                      "late_run", "rebuild_from")
