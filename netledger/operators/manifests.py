@@ -121,14 +121,14 @@ def upsert_runs(scan_runs: DataFrame) -> DataFrame:
         *RUN_KEY, "status", "started_at", "ended_at", "delivery_id", "received_at")
 
 
-def register_runs(scan_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Accepted runs, rejected final deliveries and the winning manifests themselves.
-
-    The winning delivery of each run is validated; an invalid one leaves the run
-    without a row (an earlier valid delivery does not stand in) and is rejected.
-    """
+def validated_winners(scan_runs: DataFrame) -> DataFrame:
+    """The winning delivery of each run with its manifest ``errors`` and ``valid`` flag."""
     w = winning_deliveries(scan_runs).withColumn("errors", manifest_errors())
-    w = w.withColumn("valid", F.size("errors") == 0)
+    return w.withColumn("valid", F.size("errors") == 0)
+
+
+def split_registration(w: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Accepted runs, rejected final deliveries and the winning manifests themselves."""
     accepted = w.filter("valid").select(
         *RUN_KEY, "status", "trigger_type", "started_at", "ended_at",
         F.coalesce(F.size("target_set.targets"), F.lit(0)).alias("target_count"),
@@ -141,6 +141,15 @@ def register_runs(scan_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return accepted, rejects, w
 
 
+def register_runs(scan_runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Accepted runs, rejected final deliveries and the winning manifests themselves.
+
+    The winning delivery of each run is validated; an invalid one leaves the run
+    without a row (an earlier valid delivery does not stand in) and is rejected.
+    """
+    return split_registration(validated_winners(scan_runs))
+
+
 def run_ts(runs: DataFrame) -> Column:
     """A run's time: its end, else its start."""
     return F.coalesce(runs["ended_at"], runs["started_at"])

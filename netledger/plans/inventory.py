@@ -8,9 +8,10 @@
     source_records -> checked, typed, de-duplicated feed observations
     observations -> identity keys -> primary key -> hashed asset ids -> merged assets
 
-Two intermediates feed many branches and are materialized (checkpointed into the
-session's checkpoint folder) so the XML parse and the resolution run once per job:
-the parsed hosts and the resolved observations.
+Intermediates that feed many branches are materialized (written to the session's
+checkpoint folder and read back) so each runs once per job: the validated winning
+manifests and the artifact pointer rows (both small), the parsed hosts, the checked
+feed records and the resolved observations.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ class Inventory:
 
     @cached_property
     def registration(self):
-        return manifests.register_runs(self.table("scan_runs"))
+        """Winning manifests validated once and stored (one small row per run), then split."""
+        return manifests.split_registration(self._keep(manifests.validated_winners(self.table("scan_runs"))))
 
     @property
     def runs(self) -> DataFrame:
@@ -67,7 +69,8 @@ class Inventory:
 
     @cached_property
     def artifacts(self) -> DataFrame:
-        return artifacts.stage_shard_artifacts(self.table("scan_payloads"), self.winners, self.out_of_scope)
+        return self._keep(artifacts.stage_shard_artifacts(self.table("scan_payloads"), self.winners,
+                                                          self.out_of_scope))
 
     @cached_property
     def hosts(self) -> DataFrame:

@@ -22,6 +22,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Scanner files and JSON bodies are small on the wire but costly to parse, so
+        # adaptive execution may keep post-shuffle partitions down to 128 KB rather
+        # than 1 MB; large inputs are coalesced to the advisory size as usual.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
