@@ -179,3 +179,29 @@ SELECT tenant_ref, zone_ref, run_id, shard_id, stage,
   (epoch_us(c) - epoch_us(s)) / 1e6 AS duration_seconds
 FROM (SELECT * FROM runs UNION ALL SELECT * FROM shards)
 """
+
+# Reference SQL (DuckDB dialect) stating what classify_errors returns; the taxonomy rows
+# are the error codes with their severity and retryability.
+ERROR_CLASSES_SQL = """
+WITH e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_seq) AS copy FROM stage_events)
+  WHERE copy = 1
+),
+taxonomy(code, severity, retryable) AS (VALUES
+  ('SCAN_TIMEOUT', 'warning', true),
+  ('SCAN_EXEC_ERROR', 'error', true),
+  ('RAW_ARTIFACT_WRITE_FAILED', 'error', true),
+  ('CHANGE_COMPUTE_FAILED', 'error', true),
+  ('TARGET_PARSE_ERROR', 'error', false),
+  ('OBSERVATION_SCHEMA_VALIDATION_FAILED', 'error', false),
+  ('ASSET_SCHEMA_VALIDATION_FAILED', 'error', false),
+  ('DEDUP_COLLISION', 'error', false)
+),
+items AS (
+  SELECT event_id, CAST(generate_subscripts(errors, 1) - 1 AS INTEGER) AS position, unnest(errors).code AS code
+  FROM e WHERE errors IS NOT NULL
+)
+SELECT i.event_id, i.position, i.code, coalesce(t.severity, 'error') AS severity,
+  coalesce(t.retryable, false) AS retryable, t.code IS NOT NULL AS listed
+FROM items i LEFT JOIN taxonomy t ON i.code = t.code
+"""

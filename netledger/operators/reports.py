@@ -194,3 +194,22 @@ def shard_retry_summary(shards: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy(*SCOPE, "stage", "reason_code").agg(F.count(F.lit(1)).alias("records"))
+
+
+# Reference SQL (DuckDB dialect) stating what late_deliveries returns.
+LATENESS_BY_SOURCE_DAY_SQL = """
+WITH items AS (
+  SELECT source_kind AS source, observed_at, epoch_us(delivered_at) - epoch_us(observed_at) AS late_us
+  FROM scan_payloads
+  UNION ALL
+  SELECT source_kind, seen, epoch_us(received_at) - epoch_us(seen)
+  FROM (SELECT source_kind, received_at,
+          try_cast(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.observed_at') END AS TIMESTAMPTZ)
+            AS seen
+        FROM source_records)
+  WHERE seen IS NOT NULL
+)
+SELECT source, CAST(observed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS items,
+  count(*) FILTER (WHERE late_us > 3600000000) AS late_items, max(late_us) / 1e6 AS max_lateness_seconds
+FROM items GROUP BY 1, 2
+"""

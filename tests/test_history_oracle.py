@@ -1,11 +1,11 @@
-"""History and event queries agree with their reference SQL on the sample and odd tables."""
+"""History, event and delivery queries agree with their reference SQL on the sample and odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import assert_same_rows
-from netledger.operators import events, history
+from netledger.operators import events, history, reports
 from netledger.plans.inventory import Inventory
 
 CASES = {
@@ -17,11 +17,13 @@ CASES = {
                                history.DUPLICATE_VERSIONS_SQL),
     "changes_over_time": (lambda inv: _daily(inv), history.DAILY_CHANGE_COUNTS_SQL),
     "stage_durations": (lambda inv: events.stage_durations(inv.table("stage_events")), events.STAGE_DURATIONS_SQL),
+    "classify_errors": (lambda inv: events.classify_errors(inv.table("stage_events")), events.ERROR_CLASSES_SQL),
+    "late_deliveries": (lambda inv: reports.late_deliveries(inv.table("scan_payloads"), inv.table("source_records")),
+                        reports.LATENESS_BY_SOURCE_DAY_SQL),
 }
 
 
 def _daily(inv):
-    from netledger.operators import reports
     return reports.changes_over_time(history.compute_asset_changes(inv.versions))
 
 
