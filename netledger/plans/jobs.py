@@ -217,8 +217,9 @@ def scope_isolation_check(spark, tables_dir):
 
 def _matching_input(inv: Inventory, t: dt.datetime | None):
     t_value = t if t is not None else median_run_start(inv)
-    signed = matching.prepare(inv.resolved, _lit_ts(t_value)).filter(F.col("observed_at") >= F.col("t"))
-    cands = matching.signature_candidates(signed, matching.version_key_index(inv.versions))
+    t_col = _lit_ts(t_value)
+    signed = matching.prepare(inv.resolved, t_col).filter(F.col("observed_at") >= F.col("t"))
+    cands = matching.signature_candidates(signed, matching.valid_at(matching.version_key_index(inv.versions), t_col))
     return signed, cands
 
 
