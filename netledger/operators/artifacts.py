@@ -80,3 +80,27 @@ def decode_run_payloads(artifacts_with_content: DataFrame, tenant_ref: str, zone
                                       & (F.col("run_id") == run_id))
     text = utf8_text(F.col("content"))
     return a.select("artifact_id", "shard_id", text.alias("payload_text"), text.isNotNull().alias("utf8_ok"))
+
+
+# Reference SQL (DuckDB dialect) stating what drop_redelivered_payloads returns.
+FIRST_DELIVERIES_SQL = """
+WITH p AS (
+  SELECT artifact_seq, tenant_ref, zone_ref, run_id, coalesce(shard_id, 'shard-0') AS shard_id, delivered_at,
+    lower(sha256(content)) AS payload_hash, artifact_id
+  FROM scan_payloads
+),
+keyed AS (
+  SELECT *, coalesce(artifact_id, substr(sha256(tenant_ref || chr(10) || zone_ref || chr(10) || run_id || chr(10)
+      || shard_id || chr(10) || payload_hash || chr(10)), 1, 32)) AS kept_id
+  FROM p
+),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY tenant_ref, zone_ref, run_id, shard_id, kept_id
+                       ORDER BY delivered_at, payload_hash, artifact_seq) AS pick,
+    count(*) OVER (PARTITION BY tenant_ref, zone_ref, run_id, shard_id, kept_id) AS copies
+  FROM keyed
+)
+SELECT artifact_seq, kept_id AS artifact_id, delivered_at, CAST(copies AS INTEGER) AS copies
+FROM ranked WHERE pick = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from netledger.operators import events, history, reports
+from netledger.operators import artifacts, events, history, reports
 from netledger.plans.inventory import Inventory
 
 CASES = {
@@ -20,6 +20,8 @@ CASES = {
     "classify_errors": (lambda inv: events.classify_errors(inv.table("stage_events")), events.ERROR_CLASSES_SQL),
     "late_deliveries": (lambda inv: reports.late_deliveries(inv.table("scan_payloads"), inv.table("source_records")),
                         reports.LATENESS_BY_SOURCE_DAY_SQL),
+    "drop_redelivered_payloads": (lambda inv: artifacts.drop_redelivered_payloads(inv.table("scan_payloads")),
+                                  artifacts.FIRST_DELIVERIES_SQL),
 }
 
 
