@@ -251,3 +251,25 @@ def out_of_scope_shard_targets(scan_shards: DataFrame, winners: DataFrame) -> Da
     return out.select("dispatch_id", "run_id", "shard_id", "position",
                       F.col("t.type").alias("target_type"), F.col("t.value").alias("target_value"),
                       *SCOPE)
+
+
+# Reference SQL (DuckDB dialect) stating what upsert_runs returns.
+CURRENT_RUNS_SQL = r"""
+WITH d AS (
+  SELECT
+    CASE WHEN tenant_ref IS NULL OR regexp_matches(tenant_ref, '^\s*$') THEN 'default' ELSE tenant_ref END
+      AS tenant_ref,
+    CASE WHEN zone_ref IS NULL OR regexp_matches(zone_ref, '^\s*$') THEN 'default' ELSE zone_ref END AS zone_ref,
+    run_id,
+    CASE WHEN status IS NULL OR status = '' THEN 'running' ELSE status END AS status,
+    started_at, ended_at, delivery_id, received_at
+  FROM scan_runs WHERE run_id IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tenant_ref, zone_ref, run_id
+                               ORDER BY received_at DESC, delivery_id DESC) AS newest
+  FROM d
+)
+SELECT tenant_ref, zone_ref, run_id, status, started_at, ended_at, delivery_id, received_at
+FROM ranked WHERE newest = 1
+"""

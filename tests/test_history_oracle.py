@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from netledger.operators import artifacts, events, history, reports
+from netledger.operators import artifacts, events, history, manifests, reports
 from netledger.plans.inventory import Inventory
 
 CASES = {
@@ -22,6 +22,7 @@ CASES = {
                         reports.LATENESS_BY_SOURCE_DAY_SQL),
     "drop_redelivered_payloads": (lambda inv: artifacts.drop_redelivered_payloads(inv.table("scan_payloads")),
                                   artifacts.FIRST_DELIVERIES_SQL),
+    "upsert_runs": (lambda inv: manifests.upsert_runs(inv.table("scan_runs")), manifests.CURRENT_RUNS_SQL),
 }
 
 
