@@ -126,7 +126,7 @@ def resolve_merge_job(inv: Inventory, store: TableStore, as_of: Column) -> DataF
     retry replaces the stage's partitions whole)."""
     resolved = inv.resolved_as_of(as_of)
     parts = merge.merged_parts(resolved, as_of)
-    stored = {name: store.publish(df, f"merge_state/{name}") for name, df in parts.items()}
+    stored = store.publish_all(parts, "merge_state")
     summary = merge.asset_summary(stored)
     docs = merge.assemble_assets(stored, primary=merge.primary_keys_of_assets(resolved))
     exported = merge.export_asset_documents(docs)

@@ -13,6 +13,7 @@ Plain Parquet has no MERGE or UPDATE, so two write patterns cover every table:
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,17 @@ class TableStore:
         pointer.coalesce(1).write.mode("overwrite").json(f"{self.path(table)}/_current")
         return self.spark.read.schema(df.schema).parquet(f"{self.path(table)}/_snapshots/{snapshot}")
 
+    def publish_all(self, frames: dict[str, DataFrame], prefix: str) -> dict[str, DataFrame]:
+        """Publish independent tables as concurrent Spark jobs.
+
+        Each table is its own job; submitting them from separate threads lets the
+        scheduler run their stages side by side instead of leaving the cluster idle
+        between small jobs.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            futures = {name: pool.submit(self.publish, df, f"{prefix}/{name}") for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def current_snapshot(self, table: str) -> str | None:
         if not self.exists(f"{table}/_current"):
             return None

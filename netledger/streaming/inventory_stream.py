@@ -108,8 +108,7 @@ class InventoryUpdater:
         else:
             old = {p: store.read_current(f"merge_state/{p}") for p in PARTS}
             folded = merge.fold_parts(old, new_parts)
-        for p in PARTS:
-            store.publish(folded[p], f"merge_state/{p}")
+        store.publish_all({p: folded[p] for p in PARTS}, "merge_state")
         runs_done = new_runs.select(*RUN_KEY) if applied is None else \
             applied.select(*RUN_KEY).unionByName(new_runs.select(*RUN_KEY))
         store.publish(runs_done, "applied_runs")
