@@ -164,7 +164,11 @@ def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_
     services = _nested(parts["services"], F.struct(
         "protocol", "port", "states", "service_name", "product", "version",
         F.col("cpes").alias("cpe"), "first_seen", "last_seen"), "services", SERVICE_KEY)
-    evidence = _nested(parts["evidence"], F.struct("run_id", "shard_id", "observation_id", "observed_at", "raw_uri"),
+    # A document's evidence entries all name a run; feed records belong to no scan run and
+    # cite their feed batch (the UTC day they were observed) instead.
+    evidence_run = F.coalesce(F.col("run_id"), F.concat(F.lit("feed-"), F.date_format("observed_at", "yyyyMMdd")))
+    evidence = _nested(parts["evidence"], F.struct(evidence_run.alias("run_id"), "shard_id", "observation_id",
+                                                   "observed_at", "raw_uri"),
                        "evidence", ["observed_at", "observation_id"])
     labels = (parts["labels"].groupBy(*ASSET_KEY)
               .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label_key", "label_value"))))
