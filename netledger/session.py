@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_CONF = "spark.sql.session.timeZone"
 
@@ -40,48 +42,60 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set(UTC_CONF, "UTC")
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate and job-owned tables.
+
+    A cluster names it in ``spark.checkpoint.dir``. A single-machine session without that
+    setting gets a new temporary folder; a cluster session without it is refused, because
+    executors could not see each other's files.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return current
+        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
-
-
-def work_root(spark: SparkSession) -> str:
-    """Shared root for tables this library writes when the caller names none.
-
-    The checkpoint folder is preferred; without one the warehouse folder is used,
-    which on a cluster is shared storage as well.
-    """
-    root = checkpoint_root(spark)
-    if root is None:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/") + "/netledger"
+    if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="netledger-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_store_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run's tables."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/netledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Cut lineage of an intermediate that several branches read.
+class Scratch:
+    """Intermediate tables of one job, written to the shared folder and read back.
 
-    The frame is written once as Parquet into the session's checkpoint folder (shared
-    storage on a cluster) and read back, so a lost executor costs a re-read, not a
-    recomputation, and the input is computed exactly once. Without a checkpoint folder
-    it falls back to a persisted frame that Spark can rebuild from lineage.
+    Writing cuts the lineage: a lost executor costs a re-read, not a recomputation, and
+    values such as row numbers stay fixed. ``drop`` removes a table this object wrote once
+    no later step reads it.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root is None:
-        return df.persist()
-    path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = new_store_path(spark, "scratch")
+        self._names: set[str] = set()
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` under a name not used before and return the stored table."""
+        if name in self._names:
+            raise ValueError(f"scratch table {name} exists")
+        self._names.add(name)
+        df.write.parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        for name in names:
+            self._names.remove(name)
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store an intermediate that several branches read, so that it is computed once."""
+    return Scratch(df.sparkSession).write("table", df)
