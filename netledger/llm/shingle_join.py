@@ -9,7 +9,6 @@ pair. Tasks return a spanning tree of the links they find instead of all pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ SIMILAR = (4, 5)  # shared / united n-grams of linked documents, as an exact fra
 BANDS, BAND_FRAGMENTS = 48, 5
 BLOCK_SHINGLES = 1 << 20
 SHARED_COLUMNS = 4096
+FACTORS = mix64(np.arange(100, 100 + BAND_FRAGMENTS)) | np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -47,32 +47,45 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int = WORDS) -> It
             yield hashes[:0]
 
 
-def describe_sets(text: str = "text") -> Column:
-    """Per text: ``n`` n-grams, a 128-bit ``digest`` of the set, and its ``keys``.
+def fragment_keys(found: np.ndarray) -> np.ndarray:
+    """Keys of a set of n-gram hashes that a similar set is all but sure to share.
 
-    A key joins the first n-grams of neighbouring fragments of the global order. Two sets of
-    Jaccard similarity s agree on one fragment with probability s, so at 0.8 they share no key
-    at all with probability (1 - 0.8 ** 5) ** 48, or 5 in a billion.
+    An order of all n-grams is cut into fragments; a key joins the first n-grams a set holds
+    in ``BAND_FRAGMENTS`` neighbouring fragments. Two sets of Jaccard similarity s agree on a
+    fragment with probability s, so at 0.8 they share none of ``BANDS`` keys with probability
+    (1 - 0.8 ** 5) ** 48, or 5 in a billion. Fragments must hold several n-grams each, or one
+    frequent n-gram would make a key of its own: small sets therefore use few fragments of
+    several orders. Sets that may be similar share a size class, which is part of the key.
     """
+    keys = []
+    for size in sorted({len(found).bit_length(), (len(found) * SIMILAR[1] // SIMILAR[0]).bit_length()}):
+        bands = next((p for p in (BANDS, 16, 8, 4, 2) if p * 8 * BAND_FRAGMENTS <= 1 << (size - 1)), 1)
+        orders, fragments = BANDS // bands, bands * BAND_FRAGMENTS
+        ranks = np.sort(mix64(found ^ mix64(np.arange(orders) + 1000 * size)[:, None]), axis=1)
+        fragment = ((ranks >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
+        place = (fragment + np.arange(orders)[:, None] * fragments).ravel()
+        first = np.zeros(orders * fragments, np.uint64)
+        first[place[::-1]] = ranks.ravel()[::-1]  # the last one written is a fragment's first
+        groups = first.reshape(BANDS, BAND_FRAGMENTS)
+        held = np.flatnonzero(groups.any(axis=1))
+        keys.append(mix64((groups[held] * FACTORS).sum(axis=1) + (held + 1000 * size).astype(np.uint64)))
+    return np.concatenate(keys).view(np.int64)
+
+
+def describe_sets(text: str = "text") -> Column:
+    """Per text: ``n`` n-grams, a 128-bit ``digest`` of the set, and its ``fragment_keys``."""
 
     @F.arrow_udf("n long, digest struct<a: long, b: long>, keys array<long>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fragments = BANDS * BAND_FRAGMENTS
-        factors = mix64(np.arange(100, 100 + BAND_FRAGMENTS)) | np.uint64(1)
         for column in batches:
             sizes, digests, keys = [], [], []
             data, bounds = text_bytes(column)
             for low, high in byte_batches(np.diff(bounds), 4 << 20):
                 part = bounds[low:high + 1]
                 for found in shingle_sets(data[part[0]:part[-1]], part - part[0]):
-                    first = np.zeros(fragments, np.uint64)
-                    fragment = ((found >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-                    first[fragment[::-1]] = found[::-1]
-                    bands = first.reshape(BANDS, BAND_FRAGMENTS)
-                    held = np.flatnonzero(bands.any(axis=1))
                     sizes.append(len(found))
                     digests.append((found.sum(), mix64(found ^ np.uint64(0x5851F42D4C957F2D)).sum()))
-                    keys.append(mix64((bands[held] * factors).sum(axis=1) + held.astype(np.uint64)).view(np.int64))
+                    keys.append(fragment_keys(found) if len(found) else np.zeros(0, np.int64))
             a, b = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64).T
             offsets = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
             yield pa.StructArray.from_arrays(
