@@ -72,21 +72,16 @@ def fill_windows(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[lis
     short.sort()
     for size, floor in zip(tiers, (*tiers[1:], 0), strict=True):
         while short and short[-1][0] > floor and sum_reaches(short, size):
-            length, doc, start = short.pop()
-            window, gap = [(doc, start, min(length, size))], size - length
-            while gap > 0:
-                best = bisect_right(short, (gap, float("inf"), 0)) - 1
-                if best >= 0 and (short[best][0] == gap or best > 0 or len(short) == 1):
-                    length, doc, start = short.pop(best)
-                    window.append((doc, start, length))
-                    gap -= length
-                else:  # nothing fits: cut the shortest piece that is longer than the gap
-                    length, doc, start = short.pop(best + 1 if best + 1 < len(short) else best)
-                    taken = min(gap, length)
-                    window.append((doc, start, taken))
-                    gap -= taken
-                    if length > taken:
-                        insort(short, (length - taken, doc, start + taken))
+            window, gap, best = [], size, len(short) - 1
+            while gap:
+                # The longest piece that fits, or else the shortest one, cut to fit.
+                length, doc, start = short.pop(max(best, 0))
+                taken = min(gap, length)
+                window.append((doc, start, taken))
+                gap -= taken
+                if length > taken:
+                    insort(short, (length - taken, doc, start + taken))
+                best = bisect_right(short, (gap, len(lengths))) - 1
             windows.append(window)
     return windows + power_windows(short)
 
