@@ -24,7 +24,7 @@ def _document() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
+def numbered_lines(docs: DataFrame, scratch: Scratch, min_words: int) -> DataFrame:
     """One row per non-blank line: its number ``at`` in the sequence of all lines, its place
     in the text, its hash, and the shortest run of ``min_words`` words that starts
     (``ahead``) or ends (``back``) with it, in lines; null where the text has too few left."""
@@ -32,7 +32,9 @@ def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
              .select("doc_id", _document().alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .select("doc_id", "doc", "place", F.xxhash64("line").alias("id"),
                      F.regexp_count("line", F.lit(WORDS)).alias("words"))
-             .where("words > 0").repartitionByRange("doc_id", "doc"))
+             .where("words > 0"))
+    # Stored before sorting, which reads its input twice: texts are split once.
+    lines = scratch.write("hashed-lines", lines).repartitionByRange("doc_id", "doc")
     # A text that occurs twice under one doc_id would give every line twice.
     once = Window.partitionBy("doc_id", "doc").orderBy("place")
     lines = lines.withColumn("_same", F.lag("place").over(once)).where("_same is null or _same <> place")
@@ -101,7 +103,8 @@ def remove_repeated_lines(docs: DataFrame, scratch: Scratch, min_words: int = MI
     stays as it is, null texts included. The first copy in order of doc_id is kept. A text may
     end up empty. Rows that repeat doc_id and text are one document and get the same result.
     """
-    lines = scratch.write("lines", numbered_lines(docs.select("doc_id", "text"), min_words))
+    lines = scratch.write("lines", numbered_lines(docs.select("doc_id", "text"), scratch, min_words))
+    scratch.drop("hashed-lines")
     runs = (repeated_runs(lines, scratch).groupBy("doc")
             .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed")))
     joined = docs.withColumn("doc", _document()).join(runs, "doc", "left").drop("doc")
