@@ -78,6 +78,12 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
+def _holds_null(v: Column) -> Column:
+    """Whether an object or array holds a JSON null at any depth."""
+    bare = F.regexp_replace(F.regexp_replace(F.to_json(v), r"\\.", ""), r'"[^"]*"', '""')
+    return _present(v) & bare.contains("null")
+
+
 def json_record_errors(body: Column) -> Column:
     """Problems of a raw JSON observation body; an unparseable body or non-object is one problem.
 
@@ -124,6 +130,8 @@ def _object_errors(v: Column, p: Column) -> Column:
               & ~(_type(_get(osg, "accuracy")).isin("BIGINT", "DOUBLE", "FLOAT")
                   | _type(_get(osg, "accuracy")).startswith("DECIMAL")), "/os_guess/accuracy:type"),
         wrong(_present(labels) & ~_is_object(labels), "/labels:type"),
+        *[wrong(_holds_null(_get(v, key)), f"/{key}:nested null") for key in ("reachability", "evidence", "errors")],
+        wrong(_holds_null(_get(src, "adapter")), "/source/adapter:nested null"),
     ))
     name_errors = F.transform(
         F.filter(F.coalesce(name_items, F.array().cast("array<variant>")), lambda n: _type(n) != "STRING"),
@@ -148,7 +156,8 @@ def _object_errors(v: Column, p: Column) -> Column:
         return F.concat(
             _object_checks(s, where, SERVICE_KEYS, STRING_FIELDS["service"], nullable=("tls",)),
             F.array_compact(F.array(F.when(port_bad, F.concat(where, F.lit("/port:type"))),
-                                    F.when(cpe_bad, F.concat(where, F.lit("/cpe:type"))))))
+                                    F.when(cpe_bad, F.concat(where, F.lit("/cpe:type"))),
+                                    F.when(_holds_null(cpe), F.concat(where, F.lit("/cpe:nested null"))))))
 
     service_errors = F.flatten(F.transform(
         F.coalesce(services, F.array().cast("array<variant>")),

@@ -150,7 +150,7 @@ def _nested(part: DataFrame, item: Column, alias: str, order: list[str]) -> Data
                 .select(*ASSET_KEY, F.transform("_items", lambda x: x["v"]).alias(alias)))
 
 
-def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_asset_entity_resolution",
+def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_rules",
                     primary: DataFrame | None = None) -> DataFrame:
     """One nested asset document per asset from the narrow merge-state tables.
 

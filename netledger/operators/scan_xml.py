@@ -32,12 +32,11 @@ XML_OPTIONS = {
     "attributePrefix": "_",
 }
 
-# One XML document: optional prolog, one root element, then only white space,
-# comments or processing instructions (a scanner warning appended after the root fails).
-SINGLE_DOCUMENT = (
-    r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*"
-    r"<([A-Za-z_][\w.:-]*)(?:\s[^>]*)?(?:/>|>.*</\1\s*>)(?:\s|<!--.*?-->|<\?.*?\?>)*$"
-)
+# What may stand anywhere between elements, and one XML document without it: a document type
+# at most, one root element, white space (a scanner warning appended after the root fails).
+# Neither pattern repeats a group, so long runs of blanks or comments need no deep matching.
+ASIDES = r"(?s)<!--.*?-->|<\?.*?\?>"
+SINGLE_ROOT = r"(?s)^\s*+(?:<!DOCTYPE[^>]*+>\s*+)?<([A-Za-z_][\w.:-]*+)(?:\s[^>]*)?(?:/>|>.*</\1\s*+>)\s*+$"
 
 PORT_STATES_KEPT = ["open", "closed", "filtered", "open|filtered", "unknown"]
 
@@ -47,7 +46,7 @@ def parse_hosts(artifacts_with_content: DataFrame) -> DataFrame:
     that is unreadable or has no host. Keeps the parsed host struct in column ``host``."""
     text = utf8_text(F.col("content"))
     candidate = ((F.col("payload_format") == "xml") & (F.octet_length("content") > 0)
-                 & text.isNotNull() & text.rlike(SINGLE_DOCUMENT))
+                 & text.isNotNull() & F.regexp_replace(text, ASIDES, "").rlike(SINGLE_ROOT))
     parsed = F.when(candidate, F.from_xml(text, HOST_SCHEMA, XML_OPTIONS))
     a = artifacts_with_content.withColumn("_doc", parsed).withColumn(
         "readable", F.coalesce(candidate & F.col("_doc._corrupt_record").isNull(), F.lit(False)))
@@ -119,7 +118,7 @@ def host_services(host: Column) -> Column:
 def host_facts(host: Column) -> Column:
     """Reachability, reason, round-trip time (ms), best OS guess and service CPEs."""
     status = F.get(host["status"], 0)
-    srtt = F.get(host["times"], 0)["_srtt"]
+    srtt = F.get(host["times"], 0)["_srtt"].try_cast("double")
     matches = F.flatten(F.transform(F.coalesce(host["os"], F.array()),
                                     lambda o: F.coalesce(o["osmatch"], F.array())))
     scored = F.filter(F.transform(matches, lambda m: F.struct(m["_accuracy"].try_cast("double").alias("acc"),
@@ -133,7 +132,7 @@ def host_facts(host: Column) -> Column:
     return F.struct(
         F.when(status.isNotNull(), F.coalesce(status["_state"] == "up", F.lit(False))).alias("reachable"),
         status["_reason"].alias("reason"),
-        (srtt.try_cast("double") / 1000).alias("rtt_ms"),
+        F.when(~F.isnan(srtt), srtt / 1000).alias("rtt_ms"),
         best["name"].alias("os_name"),
         best["acc"].alias("os_accuracy"),
         F.array_distinct(F.filter(cpes, lambda c: c.isNotNull())).alias("cpes"),

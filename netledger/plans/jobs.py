@@ -38,6 +38,9 @@ def _store(spark: SparkSession, name: str) -> TableStore:
 
 
 def _lit_ts(value: dt.datetime | None) -> Column:
+    """A time as a literal; one without a zone is UTC, whatever the machine's own zone."""
+    if value is not None and value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
     return F.lit(value).cast("timestamp")
 
 

@@ -61,3 +61,16 @@ def test_checked_records_are_typed_once(spark):
     rows = {r.record_id: r for r in feeds.check_records(df).collect()}
     assert rows[1].b.subject.names == ["hub01.corp.example"] and rows[1].errors == []
     assert rows[2].b is None and rows[2].errors == ["/:unparseable"]
+
+
+def test_nulls_are_found_at_any_depth(spark):
+    bodies = [
+        _variant(reachability={"reachable": True, "reason": None}),
+        _variant(evidence=[{"artifact": {"uri": None}}]),
+        _variant(source__adapter={"name": None}),
+        _variant(services__0__cpe=["cpe:/a", None]),
+        _variant(reachability={"reason": 'says \\"null\\": null, "null"'}, labels={"a": None}),
+        _variant(services__0__tls={"subject": None}),
+    ]
+    errors = _errors(spark, bodies)
+    assert [len(e) for e in errors] == [1, 1, 1, 1, 0, 0], errors

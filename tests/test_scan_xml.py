@@ -80,3 +80,16 @@ def test_names_addresses_services_and_facts(spark):
 def test_down_host_is_kept_unreachable(spark):
     h = _hosts(spark).filter(F.col("observation_id") == "a-two-1")
     assert scan_xml.extract_host_facts(h).first().reachable is False
+
+
+def test_long_blank_tail_and_many_comments_do_not_stop_other_files(spark):
+    rows = [("a-tail", b"<nmaprun><host/></nmaprun>" + b"\n" * 1_000_000), ("a-two", TWO_HOSTS.encode()),
+            ("a-comments", b"<nmaprun><host/></nmaprun>" + b"<!-- x -->\n" * 20_000),
+            ("a-text", b"<nmaprun><host/></nmaprun>" + b"\n" * 20_000 + b"warning"),
+            ("a-nan", b'<nmaprun><host><times srtt="NaN"/></host></nmaprun>')]
+    files = spark.createDataFrame(rows, "artifact_id string, content binary").withColumn("payload_format", F.lit("xml"))
+    hosts = scan_xml.parse_hosts(files)
+    readable = {r.artifact_id: r.readable for r in hosts.collect()}
+    assert readable == {"a-tail": True, "a-two": True, "a-comments": True, "a-text": False, "a-nan": True}
+    facts = hosts.where("artifact_id = 'a-nan'").select(scan_xml.host_facts(F.col("host")).alias("f")).first()
+    assert facts.f.rtt_ms is None
