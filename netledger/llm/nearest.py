@@ -55,10 +55,8 @@ def balanced_parts(x: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 1
     for number, rows in enumerate(order):
         part[rows] = number
     room = math.ceil(len(x) / parts * 1.1)
-    links = np.concatenate([graph, np.full_like(graph, -1)], axis=1)
     source = np.repeat(np.arange(len(x)), graph.shape[1])
     both = (np.r_[source, graph.ravel()], np.r_[graph.ravel(), source])
-    del links
     for _ in range(rounds):
         votes = np.zeros((len(x), parts), np.int32)
         np.add.at(votes, (both[0], part[both[1]]), 1)

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -167,7 +167,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BY
 
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
-            sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
             for first, last in byte_batches(sizes, 1 << 20):
                 names += ids[first:last].to_pylist()
                 coded += [np.array(encoder.encode(text or "", allowed_special="all") + end, "<u4")

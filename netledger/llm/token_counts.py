@@ -11,7 +11,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def token_counter(model: bytes) -> Callable[[Column], Column]:
         encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         for column in batches:
             counts = [0] * len(column)
-            sizes = pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False)
+            sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
             for first, last in byte_batches(sizes, BATCH_CHARS):
                 rows, parts, extras = [], [], []
                 for row in range(first, last):
