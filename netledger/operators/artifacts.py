@@ -54,9 +54,11 @@ def rejected_shards(out_of_scope: DataFrame) -> DataFrame:
     return out_of_scope.select(*RUN_KEY, "shard_id").distinct()
 
 
-def stage_shard_artifacts(payloads: DataFrame, winners: DataFrame, out_of_scope: DataFrame) -> DataFrame:
-    """Pointer rows of stored artifacts: accepted shards of runs with a manifest, first delivery only."""
-    keyed = with_artifact_keys(payloads).drop("content")
+def stage_keyed_artifacts(keyed: DataFrame, winners: DataFrame, out_of_scope: DataFrame) -> DataFrame:
+    """Pointer rows of stored artifacts: accepted shards of runs with a manifest, first delivery only.
+
+    ``keyed`` holds deliveries as ``with_artifact_keys`` gives them, without their bytes.
+    """
     keyed = (keyed.join(winners.select(*RUN_KEY), RUN_KEY, "left_semi")
                   .join(rejected_shards(out_of_scope), RUN_KEY + ["shard_id"], "left_anti"))
     kept = keep_first_delivery(keyed, ["observed_at", "delivered_at", "payload_format", "payload_hash",
@@ -64,6 +66,11 @@ def stage_shard_artifacts(payloads: DataFrame, winners: DataFrame, out_of_scope:
     return kept.withColumn("parse_status", F.lit("raw_only"))
 
 
+def stage_shard_artifacts(payloads: DataFrame, winners: DataFrame, out_of_scope: DataFrame) -> DataFrame:
+    """``stage_keyed_artifacts`` for raw deliveries."""
+    return stage_keyed_artifacts(with_artifact_keys(payloads).drop("content"), winners, out_of_scope)
+
+
 def with_content(artifacts: DataFrame, payloads: DataFrame) -> DataFrame:
     """Attach the payload bytes to pointer rows."""
     return artifacts.join(payloads.select("artifact_seq", "content"), "artifact_seq")

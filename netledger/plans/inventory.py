@@ -27,6 +27,8 @@ from netledger.operators.history import ordered_versions
 from netledger.session import materialize
 from netledger.sources.tables import read_table
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 class Inventory:
     def __init__(self, spark: SparkSession, tables_dir: str, materialize_intermediates: bool = True):
@@ -142,8 +144,8 @@ class Inventory:
     @cached_property
     def default_as_of(self) -> dt.datetime | None:
         """The latest registered run time (end, else start): the inventory's 'now'."""
-        row = self.runs.agg(F.max(manifests.run_ts(self.runs)).alias("t")).first()
-        return None if row is None else row["t"]
+        micros = self.runs.agg(F.unix_micros(F.max(manifests.run_ts(self.runs)))).first()[0]
+        return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
     def as_of_column(self, as_of: dt.datetime | None = None) -> Column:
         t = as_of if as_of is not None else self.default_as_of

@@ -8,7 +8,7 @@ pointer is written last. Nothing here deletes data it did not write in the same
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netledger.operators import artifacts as art
@@ -16,9 +16,10 @@ from netledger.operators import history, merge, observations
 from netledger.operators.manifests import RUN_KEY, fingerprint_manifests, upsert_runs
 from netledger.plans.inventory import Inventory
 from netledger.session import materialize
-from netledger.sources.store import TableStore, clustered
+from netledger.sources.store import TableStore
 
-QUARANTINE_PARTITIONS = ["stage", "run_id"]
+# The reason keeps the rejects of different checks in one stage apart.
+QUARANTINE_PARTITIONS = ["stage", "reason_code", *RUN_KEY]
 
 
 def write_quarantine(store: TableStore, rows: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def write_quarantine(store: TableStore, rows: DataFrame) -> DataFrame:
 def register_runs_job(inv: Inventory, store: TableStore) -> DataFrame:
     """Upsert accepted runs, keep rejected manifests aside, store each manifest by run."""
     fp = fingerprint_manifests(inv.winners, store.root)
-    store.write_partitions(fp, "manifests", ["run_id"])
+    store.write_partitions(fp, "manifests", RUN_KEY)
     write_quarantine(store, inv.run_rejects)
     return store.publish(inv.runs, "runs")
 
@@ -38,22 +39,25 @@ def upsert_runs_job(inv: Inventory, store: TableStore) -> DataFrame:
 
 
 def stage_artifacts_job(inv: Inventory, store: TableStore) -> DataFrame:
-    """Archive payload bytes by run and shard, then append pointer rows not stored yet."""
+    """Archive payload bytes and pointer rows by run and shard.
+
+    Only shards with an artifact not stored yet are written, each of them whole, so neither a
+    repeated call nor one after a half-done write stores anything twice.
+    """
+    shard = [*RUN_KEY, "shard_id"]
     pointers = inv.artifacts
     if store.exists("artifacts"):
-        pointers = pointers.join(store.read("artifacts").select(*art.ARTIFACT_KEY), art.ARTIFACT_KEY, "left_anti")
-    pointers = pointers.persist()
+        new = pointers.join(store.read("artifacts").select(*art.ARTIFACT_KEY), art.ARTIFACT_KEY, "left_anti")
+        pointers = materialize(pointers.join(new.select(*shard).distinct(), shard, "left_semi"))
     payloads = art.with_content(pointers.select("artifact_seq", *art.ARTIFACT_KEY), inv.table("scan_payloads"))
-    (clustered(payloads, ["run_id", "shard_id"]).write.mode("append").partitionBy("run_id", "shard_id")
-     .parquet(store.path("raw_payloads")))
-    clustered(pointers, ["run_id"]).write.mode("append").partitionBy("run_id").parquet(store.path("artifacts"))
-    pointers.unpersist()
+    store.write_partitions(payloads, "raw_payloads", shard)
+    store.write_partitions(pointers, "artifacts", shard)
     return store.read("artifacts")
 
 
 def normalize_job(inv: Inventory, store: TableStore) -> DataFrame:
     """Write valid observations by run, quarantine rows by stage and run, and artifact status."""
-    obs = store.write_partitions(inv.scan_valid, "observations", ["run_id"])
+    obs = store.write_partitions(inv.scan_valid, "observations", RUN_KEY)
     write_quarantine(store, inv.scan_quarantine)
     store.publish(mark_normalized(inv), "artifact_status")
     return obs
@@ -93,12 +97,11 @@ def history_rows(inv: Inventory) -> DataFrame:
 
 
 def append_history_job(inv: Inventory, store: TableStore) -> DataFrame:
-    return store.write_partitions(history_rows(inv), "history", ["run_id"])
+    return store.write_partitions(history_rows(inv), "history", RUN_KEY)
 
 
 def changes_of_history(hist: DataFrame) -> DataFrame:
     """Created for an asset's first version, updated for later ones (ordered by time, run)."""
-    from pyspark.sql import Window
     w = Window.partitionBy("tenant_ref", "zone_ref", "asset_id").orderBy("valid_from", "run_id")
     return hist.select("tenant_ref", "zone_ref", "asset_id", "run_id", F.col("valid_from").alias("observed_at"),
                        F.when(F.row_number().over(w) == 1, F.lit("created")).otherwise(F.lit("updated"))
@@ -140,6 +143,6 @@ def resolve_merge_job(inv: Inventory, store: TableStore, as_of: Column) -> DataF
     cols = observations.QUARANTINE_COLUMNS
     write_quarantine(store, inv.keyless_quarantine.select(*cols).unionByName(invalid_assets.select(*cols)))
     store.publish(checked.filter(F.size("errors") == 0).drop("errors"), "assets_current")
-    hist = store.write_partitions(history_rows(inv), "history", ["run_id"])
-    store.write_partitions(changes_of_history(hist), "changes", ["run_id"])
+    hist = store.write_partitions(history_rows(inv), "history", RUN_KEY)
+    store.write_partitions(changes_of_history(hist), "changes", RUN_KEY)
     return summary

@@ -3,20 +3,25 @@
 Plain Parquet has no MERGE or UPDATE, so two write patterns cover every table:
 
 * ``write_partitions``: append-style logs (history, changes, quarantine, observations)
-  are partitioned by run (and stage or shard); a rerun overwrites only the partitions
-  it produces (dynamic partition overwrite), so a retry replaces its own output.
+  are partitioned by scope and run (and stage or shard); a rerun overwrites only the
+  partitions it produces (dynamic partition overwrite), so a retry replaces its own output.
 * ``publish``: current-state tables (runs, assets) are written whole into a new
   snapshot folder, and a small pointer naming that snapshot is written last; readers
   follow the pointer, so a half-written snapshot is never visible.
+
+Every table's schema is stored beside it and applied on reading: partition values keep
+their types (a run called 0012 stays text), and a table without rows can be read.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -37,8 +42,16 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _declare(self, table: str, schema: StructType) -> None:
+        text = self.spark.range(1).select(F.lit(schema.json()).alias("value"))
+        text.coalesce(1).write.mode("overwrite").text(self.path(f"_schemas/{table}"))
+
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(json.loads(self.spark.read.text(self.path(f"_schemas/{table}")).first()["value"]))
+
     def write_partitions(self, df: DataFrame, table: str, partition_cols: list[str]) -> DataFrame:
         """Write rows so that rerunning replaces exactly the partitions it produces."""
+        self._declare(table, df.schema)
         (clustered(df, partition_cols).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_cols)
@@ -46,7 +59,8 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(self.path(table)).select(*df.columns)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        schema = self.schema(table)
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
     def exists(self, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -57,6 +71,7 @@ class TableStore:
     def publish(self, df: DataFrame, table: str) -> DataFrame:
         """Write a new snapshot of a current-state table, then point readers at it."""
         snapshot = uuid.uuid4().hex
+        self._declare(table, df.schema)
         df.write.mode("errorifexists").parquet(f"{self.path(table)}/_snapshots/{snapshot}")
         pointer = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"))
         pointer.coalesce(1).write.mode("overwrite").json(f"{self.path(table)}/_current")
@@ -83,8 +98,4 @@ class TableStore:
         snapshot = self.current_snapshot(table)
         if snapshot is None:
             raise FileNotFoundError(f"table {table} has no published snapshot under {self.root}")
-        return self.spark.read.parquet(f"{self.path(table)}/_snapshots/{snapshot}")
-
-    def read_current_as(self, table: str, schema) -> DataFrame:
-        snapshot = self.current_snapshot(table)
-        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/_snapshots/{snapshot}")
+        return self.spark.read.schema(self.schema(table)).parquet(f"{self.path(table)}/_snapshots/{snapshot}")
