@@ -32,6 +32,15 @@ def canonical_json(c: Column, dtype: T.DataType) -> Column:
     return python_json_escapes(F.to_json(key_sorted(c, dtype)))
 
 
+# Up to the next separator outside a string: brackets and numbers, at most one string, brackets.
+BEFORE_SEPARATOR = r'([^",:]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+")?+[^",:]*+)([,:])'
+
+
+def spaced_json(text: Column) -> Column:
+    """Compact JSON with one space after each comma and colon between values."""
+    return F.regexp_replace(text, BEFORE_SEPARATOR, "$1$2 ")
+
+
 def target_json(t: Column) -> Column:
     """Canonical text of one scan target: keys labels, type, value; nulls omitted."""
     return python_json_escapes(F.to_json(F.struct(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from netledger.functions import taxonomy as tx
 from netledger.functions.binding import let
-from netledger.operators.observations import SERVICE_TYPE, canonicalize, quarantine_rows, validate
+from netledger.operators.observations import OBS_COLUMNS, SERVICE_TYPE, canonicalize, quarantine_rows, validate
 
 # Keys the observation schema allows, per object.
 TOP_KEYS = ["schema_version", "observation_id", "run_id", "tenant_ref", "zone_ref", "shard_id", "observed_at",
@@ -187,14 +187,14 @@ def check_json_records(source_records: DataFrame) -> DataFrame:
 def check_records(source_records: DataFrame) -> DataFrame:
     """Every record with its pre-typing ``errors`` and, where there are none, its typed body ``b``.
 
-    The body is checked and typed in one pass and then dropped. Callers that split the
+    The body is checked and typed in one pass and then kept for failing records only. Callers that split the
     result into valid and quarantined rows should store it first (see
     ``Inventory.feed_checked``): a filter on ``errors`` would otherwise be pushed into
     each branch's scan and the check would run once per branch.
     """
     checked = source_records.withColumn("errors", json_record_errors(F.col("body")))
     typed = checked.withColumn("b", F.when(F.size("errors") == 0, F.from_json("body", FEED_SCHEMA)))
-    return typed.drop("body")
+    return typed.withColumn("body", F.when(F.size("errors") > 0, F.col("body")))
 
 
 def adapt_source_records(typed: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def ingest_source_records(checked: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     failed_q = quarantine_rows(
         failed.withColumn("run_id", F.lit(None).cast("string")).withColumn("shard_id", F.lit(None).cast("string")),
         "normalize_validate", tx.OBSERVATION_INVALID, F.col("errors"), F.lit(None).cast("string"),
-        F.struct("record_id", "source_kind", "source_name", "device_ref"), F.col("record_id"))
+        F.struct("record_id", "received_at", "source_kind", "source_name", "device_ref", "body"), F.col("record_id"))
     adapted = adapt_source_records(checked.filter(F.size("errors") == 0).drop("errors"))
     keyed = adapted.filter(F.col("observation_id").isNotNull())
     cols = [c for c in adapted.columns if c not in ("tenant_ref", "zone_ref", "observation_id")]
@@ -257,7 +257,7 @@ def ingest_source_records(checked: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     valid = checked_obs.filter(F.size("errors") == 0).drop("errors")
     invalid_q = quarantine_rows(
         checked_obs.filter(F.size("errors") > 0), "normalize_validate", tx.OBSERVATION_INVALID, F.col("errors"),
-        F.lit(None).cast("string"), F.struct("record_id", "observation_id", "names", "addresses"),
+        F.lit(None).cast("string"), F.struct(*OBS_COLUMNS),
         F.col("record_id"))
     return valid, failed_q.unionByName(invalid_q), dropped
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netledger.functions import taxonomy as tx
-from netledger.functions.jsonfmt import canonical_json, target_json
+from netledger.functions.jsonfmt import canonical_json, spaced_json, target_json
 from netledger.functions.net import IPV4_TEXT, ipv4_to_long
 from netledger.functions.text import is_empty, ustrip
 
@@ -136,7 +136,7 @@ def split_registration(w: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     rejects = w.filter(~F.col("valid")).select(
         "run_id", *SCOPE, F.lit("orchestrate").alias("stage"), F.lit(tx.MANIFEST_REJECTED).alias("reason_code"),
         "errors", F.lit(None).cast("string").alias("payload_uri"),
-        F.to_json(F.struct("delivery_id", "run_id", "status", "received_at")).alias("record_json"),
+        F.to_json(F.struct(*[c for c in w.columns if c not in ("errors", "valid")])).alias("record_json"),
         F.lit(None).cast("string").alias("shard_id"), F.col("delivery_id").cast("string").alias("record_key"))
     return accepted, rejects, w
 
@@ -159,7 +159,8 @@ def fingerprint_manifests(winners: DataFrame, archive_uri: str) -> DataFrame:
     """SHA-256 of each stored manifest's canonical JSON, plus its storage locations.
 
     The manifest is the winning delivery as registered (defaults applied), without
-    its storage locations; keys are sorted and times are whole-second UTC text.
+    its storage locations; keys are sorted, a space follows each
+    comma and colon, and times are whole-second UTC text.
     """
     fields = ["schema_version", "run_id", "tenant_ref", "zone_ref", "trigger", "target_set", "scan_profile",
               "sharding", "scanner", "started_at", "ended_at", "status"]
@@ -172,7 +173,7 @@ def fingerprint_manifests(winners: DataFrame, archive_uri: str) -> DataFrame:
                      .withField("scanner.name", F.col("scanner_name")))
     dtype = m.schema["manifest"].dataType
     prefix = F.concat(F.lit(archive_uri.rstrip("/") + "/runs/"), F.col("run_id"), F.lit("/"))
-    text = canonical_json(F.col("manifest"), dtype)
+    text = spaced_json(canonical_json(F.col("manifest"), dtype))
     return m.select(*RUN_KEY, "delivery_id",
                     F.sha2(text, 256).alias("manifest_hash"),
                     F.concat(prefix, F.lit("manifest.json")).alias("manifest_uri"),

@@ -11,6 +11,8 @@ at once, which is what the incremental update relies on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +23,26 @@ ASSET_KEY = ["tenant_ref", "zone_ref", "asset_id"]
 FRESHNESS_DAYS = 30
 
 
+def seen() -> list[Column]:
+    """When an item was first and last seen, and the observation that saw it last."""
+    return [F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"),
+            F.max_by("observation_id", F.struct("observed_at", "observation_id")).alias("last_observation")]
+
+
 def merge_names(resolved: DataFrame) -> DataFrame:
-    n = resolved.select(*ASSET_KEY, "observed_at", F.explode(F.array_distinct("names")).alias("value"))
+    n = resolved.select(*ASSET_KEY, "observation_id", "observed_at", F.explode(F.array_distinct("names")).alias("value"))
     return (n.groupBy(*ASSET_KEY, "value")
-             .agg(F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"))
+             .agg(*seen())
              .select(*ASSET_KEY, F.lit("hostname").alias("kind"), "value", "first_seen", "last_seen",
-                     F.lit(0.5).alias("confidence")))
+                     "last_observation", F.lit(0.5).alias("confidence")))
 
 
 def merge_addresses(resolved: DataFrame) -> DataFrame:
-    a = resolved.select(*ASSET_KEY, "observed_at", F.explode(F.array_distinct("addresses")).alias("a"))
+    a = resolved.select(*ASSET_KEY, "observation_id", "observed_at",
+                        F.explode(F.array_distinct("addresses")).alias("a"))
     a = a.filter(F.col("a.ip").isNotNull())
     return (a.groupBy(*ASSET_KEY, F.col("a.ip").alias("ip"), F.col("a.mac").alias("mac"))
-             .agg(F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"))
+             .agg(*seen())
              .withColumn("confidence", F.lit(0.7)))
 
 
@@ -52,7 +61,7 @@ def service_sightings(resolved: DataFrame) -> DataFrame:
 def merge_services(resolved: DataFrame) -> DataFrame:
     s = service_sightings(resolved).filter(F.col("protocol").isNotNull() & F.col("port").isNotNull())
     return (s.groupBy(*ASSET_KEY, *SERVICE_KEY)
-             .agg(F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"),
+             .agg(*seen(),
                   F.array_sort(F.collect_set("state")).alias("states"),
                   F.collect_set(F.coalesce("cpe", F.array().cast("array<string>"))).alias("_cpes"))
              .withColumn("cpes", F.array_sort(F.array_distinct(F.flatten("_cpes"))))
@@ -155,7 +164,9 @@ def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_
     """One nested asset document per asset from the narrow merge-state tables.
 
     Lists are sorted by their merge keys, so a document does not depend on input order.
-    Collecting lists per asset is bounded by the asset's distinct items, not its sightings.
+    A document cites as evidence the observations that last saw its names, addresses and
+    services and those its labels and OS come from. Its size therefore depends on the
+    asset's distinct items, not its sightings; the evidence table lists every sighting.
     """
     names = _nested(parts["names"], F.struct("kind", "value", "first_seen", "last_seen", "confidence"),
                     "names", ["value"])
@@ -167,7 +178,12 @@ def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_
     # A document's evidence entries all name a run; feed records belong to no scan run and
     # cite their feed batch (the UTC day they were observed) instead.
     evidence_run = F.coalesce(F.col("run_id"), F.concat(F.lit("feed-"), F.date_format("observed_at", "yyyyMMdd")))
-    evidence = _nested(parts["evidence"], F.struct(evidence_run.alias("run_id"), "shard_id", "observation_id",
+    cited = [parts[p].select(*ASSET_KEY, F.col("last_observation").alias("observation_id"))
+             for p in ("names", "addresses", "services")]
+    cited += [parts[p].select(*ASSET_KEY, "observation_id") for p in ("labels", "os")]
+    behind = parts["evidence"].join(reduce(DataFrame.union, cited).distinct(), [*ASSET_KEY, "observation_id"],
+                                    "left_semi")
+    evidence = _nested(behind, F.struct(evidence_run.alias("run_id"), "shard_id", "observation_id",
                                                    "observed_at", "raw_uri"),
                        "evidence", ["observed_at", "observation_id"])
     labels = (parts["labels"].groupBy(*ASSET_KEY)
@@ -225,14 +241,16 @@ def fold_parts(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str
 
     life = u("lifecycle").groupBy(*ASSET_KEY).agg(F.min("first_seen").alias("first_seen"),
                                                   F.max("last_seen").alias("last_seen"))
+    seen_again = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                  F.max_by("last_observation", F.struct("last_seen", "last_observation")).alias("last_observation")]
     names = (u("names").groupBy(*ASSET_KEY, "kind", "value")
-             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+             .agg(*seen_again,
                   F.max("confidence").alias("confidence")))
     addresses = (u("addresses").groupBy(*ASSET_KEY, "ip", "mac")
-                 .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                 .agg(*seen_again,
                       F.max("confidence").alias("confidence")))
     services = (u("services").groupBy(*ASSET_KEY, *SERVICE_KEY)
-                .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                .agg(*seen_again,
                      F.array_sort(F.array_distinct(F.flatten(F.collect_set("states")))).alias("states"),
                      F.array_sort(F.array_distinct(F.flatten(F.collect_set("cpes")))).alias("cpes")))
     evidence = (u("evidence").groupBy(*ASSET_KEY, "observation_id")

@@ -141,7 +141,7 @@ def normalize_scan_hosts(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = obs.filter(F.size("errors") == 0).drop("errors")
     host_q = quarantine_rows(
         obs.filter(F.size("errors") > 0), "normalize_validate", tx.OBSERVATION_INVALID, F.col("errors"),
-        F.col("raw_uri"), F.struct("observation_id", "artifact_id", "artifact_seq", "names", "addresses", "services"),
+        F.col("raw_uri"), F.struct(*OBS_COLUMNS),
         F.col("observation_id"))
     return valid, file_q.unionByName(host_q)
 

@@ -3,13 +3,13 @@ errors, counters, lateness and data-quality views."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netledger.functions import taxonomy as tx
 from netledger.functions.net import ipv4_to_long
 from netledger.functions.text import ustrip
-from netledger.operators.merge import ASSET_KEY, label_sightings, service_sightings
+from netledger.operators.merge import ASSET_KEY, FRESHNESS_DAYS, label_sightings, service_sightings
 
 SCOPE = ["tenant_ref", "zone_ref"]
 RUN_KEY = ["tenant_ref", "zone_ref", "run_id"]
@@ -35,6 +35,48 @@ def exposure_surface(resolved: DataFrame, lifecycle: DataFrame) -> DataFrame:
     return exposed.groupBy(*SCOPE, "protocol", "port").agg(F.count(F.lit(1)).alias("assets"))
 
 
+def exposure_changes(resolved: DataFrame, as_of: Column) -> DataFrame:
+    """Per day, the assets on which a port became or stopped being exposed.
+
+    A port is exposed at a day's end while its latest state is 'open' and its asset is
+    active. Both are turned into spans of days, whose overlaps start and end exposures; a
+    span that ends where the next one starts cancels out. ``as_of`` ends the last day.
+    """
+    today = F.to_date(as_of)
+    fresh_until = F.col("last_seen") + F.make_dt_interval(F.lit(FRESHNESS_DAYS))
+    # The last day whose end, its last microsecond, is still within the freshness window.
+    last_day = F.date_sub(F.to_date(fresh_until + F.expr("interval 1 microsecond")), 1)
+    by_day = Window.partitionBy(*ASSET_KEY).orderBy("day")
+    active = (resolved.groupBy(*ASSET_KEY, F.to_date("observed_at").alias("day"))
+              .agg(F.max("observed_at").alias("last_seen"))
+              .withColumn("until", F.when(fresh_until >= as_of, today)
+                          .otherwise(F.least(last_day, F.date_sub(today, 1))))
+              .withColumn("starts", F.coalesce(F.col("day") > F.date_add(F.lag("until").over(by_day), 1), F.lit(True)))
+              .withColumn("span", F.count_if("starts").over(by_day))
+              .groupBy(*ASSET_KEY, "span").agg(F.min("day").alias("active_from"), F.max("until").alias("active_to")))
+
+    port = [*ASSET_KEY, "protocol", "port"]
+    s = service_sightings(resolved).filter(F.col("protocol").isNotNull() & F.col("port").isNotNull())
+    is_open = (s.groupBy(*port, F.to_date("observed_at").alias("day"))
+               .agg(F.max_by("state", F.struct("observed_at", "observation_id", "position")).alias("state"))
+               .withColumn("next", F.lead("day").over(Window.partitionBy(*port).orderBy("day")))
+               .filter(F.col("state") == "open")
+               .withColumn("open_to", F.coalesce(F.date_sub("next", 1), today)))
+    exposed = (is_open.join(active, ASSET_KEY)
+               .select(*port, F.greatest("day", "active_from").alias("first"),
+                       F.least("open_to", "active_to").alias("last"))
+               .filter(F.col("first") <= F.col("last")))
+    steps = (exposed.select(*port, F.explode(F.array(
+                F.struct(F.col("first").alias("day"), F.lit(1).alias("step")),
+                F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("step")))).alias("e"))
+             .select(*port, "e.*").filter(F.col("day") <= today)
+             .groupBy(*port, "day").agg(F.sum("step").alias("step")))
+    daily = (steps.filter(F.col("step") != 0).groupBy(*SCOPE, "day", "protocol", "port")
+             .agg(F.count_if(F.col("step") > 0).alias("opened"), F.count_if(F.col("step") < 0).alias("closed")))
+    so_far = Window.partitionBy(*SCOPE, "protocol", "port").orderBy("day")
+    return daily.withColumn("exposed", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
 def changes_over_time(changes: DataFrame) -> DataFrame:
     return (changes.groupBy(*SCOPE, F.to_date("observed_at").alias("day"), "change_type")
                    .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("asset_id").alias("assets")))

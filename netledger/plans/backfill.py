@@ -70,7 +70,7 @@ def replay_run_idempotence(inv: Inventory, store: TableStore, as_of: Column) ->
         path = store.path(f"_first_application/{name}")
         comparable(df).write.mode("errorifexists").parquet(path)
         copies[name] = store.spark.read.parquet(path)
-    second = apply_chain(inv, store, as_of)
+    second = apply_chain(Inventory(inv.spark, inv.tables_dir), store, as_of)  # nothing reused
     rows = []
     for name in first:
         a, b = copies[name], comparable(second[name]).select(*copies[name].columns)

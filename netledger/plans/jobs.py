@@ -273,15 +273,15 @@ def _merged(spark, tables_dir, as_of):
 
 
 def merge_names(spark, tables_dir, as_of=None):
-    return _merged(spark, tables_dir, as_of)[2]["names"]
+    return _merged(spark, tables_dir, as_of)[2]["names"].drop("last_observation")
 
 
 def merge_addresses(spark, tables_dir, as_of=None):
-    return _merged(spark, tables_dir, as_of)[2]["addresses"]
+    return _merged(spark, tables_dir, as_of)[2]["addresses"].drop("last_observation")
 
 
 def merge_services(spark, tables_dir, as_of=None):
-    return _merged(spark, tables_dir, as_of)[2]["services"]
+    return _merged(spark, tables_dir, as_of)[2]["services"].drop("last_observation")
 
 
 def merge_evidence(spark, tables_dir, as_of=None):
@@ -340,6 +340,12 @@ def exposure_surface(spark, tables_dir, as_of=None):
     return reports.exposure_surface(inv.resolved_as_of(a), parts["lifecycle"])
 
 
+def exposure_changes(spark, tables_dir, as_of=None):
+    inv = _inv(spark, tables_dir)
+    a = _as_of(inv, as_of)
+    return reports.exposure_changes(inv.resolved_as_of(a), a)
+
+
 # History
 
 def append_history(spark, tables_dir):
