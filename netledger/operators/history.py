@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from netledger.functions import taxonomy as tx
 from netledger.functions.binding import let
 from netledger.functions.hashing import rfc3339, stable_hash
+from netledger.functions.text import ustrip
 
 ASSET_KEY = ["tenant_ref", "zone_ref", "asset_id"]
 VERSION_COLUMNS = ["tenant_ref", "zone_ref", "asset_id", "run_id", "valid_from", "first_seen", "last_seen",
@@ -124,6 +125,39 @@ def assets_as_of(versions: DataFrame, t: Column) -> DataFrame:
     return v.select(*ASSET_KEY, "run_id", "valid_from", "active", "last_seen", "asset_json", "seq")
 
 
+HOLDING_DAYS = 30  # versions and sightings meet in periods of so many days
+
+
+def find_address_holders(sightings: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored assets that held an address at the moment it was seen.
+
+    ``sightings`` has the scope, observation_id, ip and observed_at. An asset holds the
+    addresses its document lists from valid_from until just before valid_to. Several assets
+    may hold one address; a sighting without a holder keeps one row with null asset columns.
+    Sightings meet only the versions valid in their own period, so an address that passes
+    from asset to asset for years is not compared with all its holders.
+    """
+    def period(t: Column) -> Column:
+        return F.floor(F.unix_seconds(t) / (86_400 * HOLDING_DAYS))
+
+    seen = sightings.withColumn("ip", ustrip(F.col("ip"))).distinct()
+    latest = seen.agg(F.max("observed_at").alias("latest"))  # one row
+    held = F.from_json("asset_json", "struct<identity: struct<addresses: array<struct<ip:string>>>>")
+    held = F.array_distinct(F.transform(held["identity"]["addresses"]["ip"], ustrip))
+    holders = (versions.filter(_doc_parses(F.col("asset_json")))
+               .select(*ASSET_KEY, "run_id", "valid_from", "valid_to", "active", F.explode(held).alias("ip"))
+               .join(F.broadcast(latest), F.col("valid_from") <= F.col("latest"))
+               .withColumn("period", F.explode(F.sequence(period(F.col("valid_from")), period(
+                   F.least(F.coalesce("valid_to", "latest"), "latest"))))))
+    s, h = seen.withColumn("period", period(F.col("observed_at"))).alias("s"), holders.alias("h")
+    same = [F.col(f"s.{c}") == F.col(f"h.{c}") for c in ("tenant_ref", "zone_ref", "ip", "period")]
+    valid = (F.col("h.valid_from") <= F.col("s.observed_at")) & (
+        F.col("h.valid_to").isNull() | (F.col("s.observed_at") < F.col("h.valid_to")))
+    return (s.join(h, [*same, valid], "left")
+            .select("s.tenant_ref", "s.zone_ref", "s.observation_id", "s.ip", "s.observed_at", "h.asset_id", "h.run_id",
+                    "h.valid_from", "h.active"))
+
+
 def upsert_assets(versions: DataFrame) -> DataFrame:
     """Current assets: earliest first_seen, latest last_seen, last version's flag and document."""
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])

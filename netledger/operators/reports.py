@@ -35,6 +35,24 @@ def exposure_surface(resolved: DataFrame, lifecycle: DataFrame) -> DataFrame:
     return exposed.groupBy(*SCOPE, "protocol", "port").agg(F.count(F.lit(1)).alias("assets"))
 
 
+def software_footprint(resolved: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Product versions behind the exposed ports of active assets, per scope.
+
+    A port's product comes from its latest sighting that names one, so that a source which
+    reports the bare port hides nothing; ports never seen with a product are left out.
+    """
+    latest = F.struct("observed_at", "observation_id", "position")
+    s = service_sightings(resolved).filter(F.col("protocol").isNotNull() & F.col("port").isNotNull())
+    ports = (s.groupBy(*ASSET_KEY, "protocol", "port")
+             .agg(F.max_by("state", latest).alias("state"),
+                  F.max_by(F.struct("product", "version"), F.when(F.col("product") != "", latest)).alias("software")))
+    exposed = (ports.filter((F.col("state") == "open") & F.col("software").isNotNull())
+               .join(lifecycle.filter("active").select(*ASSET_KEY), ASSET_KEY, "left_semi"))
+    return (exposed.groupBy(*SCOPE, *ASSET_KEY[2:], "software").agg(F.count(F.lit(1)).alias("ports"))
+            .groupBy(*SCOPE, F.col("software.product").alias("product"), F.col("software.version").alias("version"))
+            .agg(F.count(F.lit(1)).alias("assets"), F.sum("ports").alias("services")))
+
+
 def exposure_changes(resolved: DataFrame, as_of: Column) -> DataFrame:
     """Per day, the assets on which a port became or stopped being exposed.
 
@@ -117,6 +135,40 @@ def scan_coverage(targets: DataFrame, scan_obs: DataFrame) -> DataFrame:
                       seen.alias("seen"), (seen / declared).alias("ratio"))
 
 
+def run_freshness_report(runs: DataFrame, targets: DataFrame, as_of: Column,
+                         days: int = FRESHNESS_DAYS) -> DataFrame:
+    """Per scope, the age of its newest completed run and the declared targets gone stale.
+
+    A succeeded or partial run scans the targets it lists and every target whose addresses
+    lie within one of them. Stale are targets last scanned more than ``days`` days before
+    ``as_of``, or never. Runs after ``as_of`` do not count; a scope without stale targets
+    keeps one row. Containment is joined through the /16 blocks that a scanned range spans.
+    """
+    run = runs.withColumn("run_ts", F.coalesce("ended_at", "started_at")).filter(F.col("run_ts") <= as_of)
+    completed = F.when(F.col("status").isin(tx.FINAL_RUN_STATUSES), F.col("run_ts"))
+    scopes = run.groupBy(*SCOPE).agg(F.max(completed).alias("newest_run_ts"))
+    scanned = F.when(F.col("status").isin("succeeded", "partial") & F.col("error").isNull(), F.col("run_ts"))
+    target = [*SCOPE, "target_type", "target_value"]
+    declared = (targets.filter(F.col("shard_id").isNull()).join(run.select(*RUN_KEY, "status", "run_ts"), RUN_KEY)
+                .groupBy(*target, "first_ip", "last_ip").agg(F.max(scanned).alias("listed")))
+    ranges = (declared.filter(F.col("first_ip").isNotNull() & F.col("listed").isNotNull())
+              .groupBy(*SCOPE, F.col("first_ip").alias("low"), F.col("last_ip").alias("high"))
+              .agg(F.max("listed").alias("covered"))
+              .withColumn("bucket", F.explode(F.sequence(F.floor(F.col("low") / BUCKET),
+                                                         F.floor(F.col("high") / BUCKET)))))
+    covered = (declared.filter(F.col("first_ip").isNotNull())
+               .withColumn("bucket", F.floor(F.col("first_ip") / BUCKET)).join(ranges, [*SCOPE, "bucket"])
+               .filter((F.col("low") <= F.col("first_ip")) & (F.col("last_ip") <= F.col("high")))
+               .groupBy(*target).agg(F.max("covered").alias("covered")))
+    stale = (declared.join(covered, target, "left")
+             .select(*target, F.greatest("listed", "covered").alias("last_scanned"))
+             .filter(F.col("last_scanned").isNull()
+                     | (F.col("last_scanned") < as_of - F.make_dt_interval(F.lit(days)))))
+    age = F.floor((F.unix_micros(as_of) - F.unix_micros("newest_run_ts")) / 1_000_000).cast("bigint")
+    return (scopes.join(stale, SCOPE, "left")
+            .select(*SCOPE, "newest_run_ts", age.alias("age_seconds"), "target_type", "target_value", "last_scanned"))
+
+
 def error_summary(quarantine: DataFrame) -> DataFrame:
     g = quarantine.groupBy(*RUN_KEY, "stage", "reason_code").agg(F.count(F.lit(1)).alias("records"))
     return g.select(*RUN_KEY, "stage", "reason_code", tx.severity_of(F.col("reason_code")).alias("severity"),

@@ -340,6 +340,11 @@ def exposure_surface(spark, tables_dir, as_of=None):
     return reports.exposure_surface(inv.resolved_as_of(a), parts["lifecycle"])
 
 
+def software_footprint(spark, tables_dir, as_of=None):
+    inv, a, parts = _merged(spark, tables_dir, as_of)
+    return reports.software_footprint(inv.resolved_as_of(a), parts["lifecycle"])
+
+
 def exposure_changes(spark, tables_dir, as_of=None):
     inv = _inv(spark, tables_dir)
     a = _as_of(inv, as_of)
@@ -381,6 +386,13 @@ def assets_as_of(spark, tables_dir, t: dt.datetime | None = None):
     return history.assets_as_of(inv.versions, _lit_ts(t_value)).drop("asset_json", "seq")
 
 
+def find_address_holders(spark, tables_dir):
+    """Addresses reported by feeds, each with the stored assets that held it at that time."""
+    inv = _inv(spark, tables_dir)
+    sightings = inv.feed_valid.select(*SCOPE, "observation_id", "observed_at", F.explode("addresses.ip").alias("ip"))
+    return history.find_address_holders(sightings.filter(F.col("ip").isNotNull()), inv.versions)
+
+
 def upsert_assets(spark, tables_dir):
     inv = _inv(spark, tables_dir)
     store = _store(spark, "upsert_assets")
@@ -415,6 +427,11 @@ def scan_coverage(spark, tables_dir):
     return reports.scan_coverage(manifests.expand_target_ranges(inv.winners), inv.scan_valid)
 
 
+def run_freshness_report(spark, tables_dir, as_of=None):
+    inv = _inv(spark, tables_dir)
+    return reports.run_freshness_report(inv.runs, manifests.expand_target_ranges(inv.winners), _as_of(inv, as_of))
+
+
 def quarantine_rows(inv: Inventory) -> DataFrame:
     """Every rejected record of every stage."""
     rejected = art.rejected_shards(inv.out_of_scope)

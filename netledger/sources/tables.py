@@ -56,23 +56,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 # Tables whose rows carry heavy per-row work (XML documents, JSON bodies).
 CPU_HEAVY_TABLES = ("scan_payloads", "source_records")
+# Session setting: spread the rows of these tables over so many tasks before parsing them.
+PARSE_TASKS_CONF = "spark.netledger.parseTasks"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table from a folder of Parquet tables with its declared schema."""
-    ensure_utc(spark)
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread(df) if name in CPU_HEAVY_TABLES else df
-
+    """Read one raw table from a folder of Parquet tables with its declared schema.
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy rows at least one task per core.
-
-    A large table arrives in many file splits and is left alone (no extra shuffle). A
-    table stored as a few large row groups would otherwise parse its documents in one
-    or two tasks; it is spread round-robin over the cluster's default parallelism.
+    Files are parsed by the tasks that read them. Where a table consists of a few large row
+    groups, ``spark.netledger.parseTasks`` sets how many tasks share the parsing, at the
+    price of one more shuffle; without that setting there is none, whatever the size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    ensure_utc(spark)
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    tasks = spark.conf.get(PARSE_TASKS_CONF, None)
+    return df.repartition(int(tasks)) if tasks and name in CPU_HEAVY_TABLES else df
