@@ -1,8 +1,8 @@
 """Near-duplicate embeddings through binary codes.
 
 Iterative quantisation learns a rotation of the main directions such that the signs of the
-rotated vectors make balanced codes that keep their angles. Rows whose codes agree in one of
-several substrings meet in a table for that substring; there, original vectors are compared.
+rotated vectors make codes that keep their angles. Rows whose codes agree in one of several
+substrings meet in a table for that substring; there, original vectors are compared.
 A pair is counted in the first table that brings it together.
 """
 
@@ -26,20 +26,22 @@ MISSED = 1e-3
 BLOCK_ROWS = 2048
 
 
-def learn_rotation(x: np.ndarray, seed: int, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """A centre and a projection whose signs are the code; one bit per dimension.
+def learn_rotation(x: np.ndarray, seed: int, rounds: int = 40) -> np.ndarray:
+    """A rotation; the signs of rotated vectors are their code, one bit per dimension.
 
     The sample is centred and turned to its main directions by a random start; then codes and
-    rotation are fitted to each other in turn (the orthogonal Procrustes problem).
+    rotation are fitted to each other in turn (the orthogonal Procrustes problem). Only the
+    fit is centred: seen from the centre of a tight group, its members lie far apart.
     """
     centre = x.mean(0)
     directions = np.linalg.eigh(np.cov((x - centre).T).reshape(x.shape[1], -1))[1]
     v = (x - centre) @ directions
     turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(x.shape[1], x.shape[1])))[0]
     for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(v @ turn >= 0, 1.0, -1.0).T @ v)
+        # The small term keeps the random start in directions in which the sample does not vary.
+        left, _, right = np.linalg.svd(np.where(v @ turn >= 0, 1.0, -1.0).T @ v + 1e-6 * turn.T)
         turn = (left @ right).T
-    return centre, directions @ turn
+    return directions @ turn
 
 
 def substring_plan(rows: int, bits: int, threshold: float, missed: float = MISSED) -> tuple[int, int]:
@@ -54,6 +56,11 @@ def substring_plan(rows: int, bits: int, threshold: float, missed: float = MISSE
     return length, max(1, math.ceil(math.log(missed) / math.log(1 - same)))
 
 
+def compared_share(codes: np.ndarray) -> float:
+    """Pairs that meet in the tables, one column of ``codes`` each, as a multiple of all pairs."""
+    return sum(float(((np.unique(table, return_counts=True)[1] / len(codes)) ** 2).sum()) for table in codes.T)
+
+
 def star_links(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest row that each of ``count`` rows reaches over the links left-right."""
     label = np.arange(count)
@@ -111,14 +118,20 @@ def _compare(groups: DataFrame, sample: pa.Array, rows: int, scratch: Scratch, t
     each = bits // length
     turns = [learn_rotation(known, seed) for seed in range(math.ceil(tables / each))]
 
-    @F.arrow_udf("array<int>")
-    def substrings(column: pa.Array) -> pa.Array:
-        x = unit_rows(matrix(column))
+    def codes_of(x: np.ndarray) -> np.ndarray:
         found = []
-        for centre, turn in turns:
-            code = ((x - centre) @ turn >= 0).astype(np.int64)
+        for turn in turns:
+            code = (x @ turn >= 0).astype(np.int64)
             found += [code[:, i * length:(i + 1) * length] @ (1 << np.arange(length)) for i in range(each)]
-        return pa.array(np.column_stack(found[:tables]).astype(np.int32).tolist(), pa.list_(pa.int32()))
+        return np.column_stack(found[:tables]).astype(np.int32)
+
+    # If most vectors are alike, it is less work to compare all pairs once, in a single entry.
+    together = compared_share(codes_of(known)) >= 1
+
+    @F.arrow_udf("array<int>")
+    def substrings(column: pa.Array) -> pa.Array:
+        codes = np.zeros((len(column), 1), np.int32) if together else codes_of(unit_rows(matrix(column)))
+        return pa.array(codes.tolist(), pa.list_(pa.int32()))
 
     coded = scratch.write("dedup-coded", groups.withColumn("codes", substrings("embedding")))
     entries = coded.select("group_id", F.posexplode("codes").alias("table", "code"))

@@ -65,6 +65,28 @@ def test_near_duplicate_vectors_match_brute_force(spark, vectors):
     assert vector_dedup.near_duplicate_vectors(vectors.limit(0), Scratch(spark)).count() == 0
 
 
+def around(centre, cosine, count):
+    """Random vectors whose cosine with each other is about ``cosine``."""
+    spread = np.sqrt((1 / cosine - 1) / len(centre))
+    return centre / np.linalg.norm(centre) + spread * RNG.normal(size=(count, len(centre)))
+
+
+@pytest.mark.parametrize("kind", ["two near copies", "one tight group", "tight group among others", "common mean"])
+def test_near_duplicates_are_found_wherever_vectors_lie(spark, kind):
+    centre = RNG.normal(size=32)
+    x = {"two near copies": lambda: around(centre, 0.99, 2),
+         "one tight group": lambda: around(centre, 0.955, 1500),
+         "tight group among others": lambda: np.r_[around(centre, 0.955, 500), RNG.normal(size=(1500, 32))],
+         "common mean": lambda: np.repeat(around(centre, 0.7, 1000), 2, 0) + 0.035 * RNG.normal(size=(2000, 32))}[kind]()
+    table = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.95).sum(1) - 1
+    rows = vector_dedup.near_duplicate_vectors(table, Scratch(spark)).orderBy("vec_id").collect()
+    found = np.array([row["n_links"] for row in rows])
+    assert expected.sum() > 0 and (found <= expected).all()
+    assert found.sum() >= 0.995 * expected.sum()
+
+
 def test_nearest_vectors_match_brute_force(spark, vectors):
     ids, x = usable(vectors)
     got = nearest.nearest_neighbours(vectors.where("vec_id % 3 = 0"), vectors, Scratch(spark)).collect()
