@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,10 @@ END_OF_DOCUMENT = 0
 #: special string that is a single token wherever a text holds it.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of so much white space are split off before the pattern sees them: it fails from about
+#: a million characters on. The characters are those that \s stands for in the pattern.
+BLANKS = 100_000
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % BLANKS)
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -48,14 +54,34 @@ PIECES = T.StructType([
 ])
 
 
-def byte_pair_encoder(ranks: bytes) -> tiktoken.Encoding:
+def byte_pair_encoder(ranks: bytes, pattern: str = WORD_PATTERN) -> tiktoken.Encoding:
     """The encoder of a rank file: one base64 token and its id on each line."""
     pairs = (line.split() for line in ranks.splitlines() if line.strip())
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=merges,
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges,
                              special_tokens={END_OF_TEXT: len(merges)})
 
 
+def text_encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """A function from a text of any kind to its token ids."""
+    words = byte_pair_encoder(ranks)
+    whole = cache(lambda: byte_pair_encoder(ranks, r"[\s\S]+"))  # does not split; seldom needed
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in LONG_BLANKS.finditer(text) if len(text) >= BLANKS else ():
+            # As in the pattern, the last blank before a word is not part of the run.
+            end = run.end()
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1
+            ids += words.encode(text[done:run.start()], allowed_special="all")
+            ids += whole().encode_ordinary(text[run.start():end])
+            done = end
+        return ids + words.encode(text[done:], allowed_special="all")
+
+    return encode
+
+
 def fill_windows(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[list[tuple[int, int, int]]]:
     """Windows of (document, start, length) pieces that hold every token exactly once.
 
@@ -139,7 +165,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BY
         ranks = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pair_encoder(ranks)
+        encode = text_encoder(ranks)
         end = [END_OF_DOCUMENT]
         task = TaskContext.get().partitionId() << 40
         made = steps = 0
@@ -170,7 +196,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BY
             sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
             for first, last in byte_batches(sizes, 1 << 20):
                 names += ids[first:last].to_pylist()
-                coded += [np.array(encoder.encode(text or "", allowed_special="all") + end, "<u4")
+                coded += [np.array(encode(text or "") + end, "<u4")
                           for text in texts[first:last].to_pylist()]
                 held += int(sizes[first:last].sum())
                 if held >= block_bytes:

@@ -69,6 +69,17 @@ def test_packing_holds_every_token_once_with_little_padding(odd_docs, small_dir,
     assert steps.max() < 1.2 * steps.min()
 
 
+def test_packing_takes_endless_white_space(spark):
+    model = tokenizers.Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    blank = " " * 2_000_000
+    texts = [blank, f"a {blank}b\n{blank}", f"x{blank}<|endoftext|>{blank[:200_000]}\n12", "\n\t" * 600_000 + "\u3000é"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, tokenizer("byte_bpe_50k.tiktoken")).toPandas()
+    for doc, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == doc].sort_values("start").ids), "<u4")
+        assert ids.tolist() == [*model.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_targets_stop_at_twice_a_source(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), (None, 50), ("é", 0)], "source string, source_size long")
     target = {row["source"]: row["target"] for row in mixing.source_targets(sources).collect()}
