@@ -17,8 +17,12 @@ from netledger.session import Scratch
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; texts without letters go as well."""
-    return language.identify_language(docs, docs).where("not rejected").select(*docs.columns)
+    """Keep documents whose language is recognised; texts without letters go as well. If no
+    document names its language, none can be learned, and all with letters stay."""
+    model = language.fit_language_model(language.labelled_sample(docs))
+    if not model.languages:
+        return docs.where(language.has_letters())
+    return language.apply_language_model(docs, model).where("not rejected").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

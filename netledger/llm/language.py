@@ -175,9 +175,17 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     learned. ``rejected`` marks these and texts that score below the calibrated bound. Texts
     of fewer than four bytes get the most common pattern of the softmax's bias.
     """
-    model = fit_language_model(labelled_sample(training))
+    return apply_language_model(docs, fit_language_model(labelled_sample(training)))
+
+
+def has_letters(text: str = "text") -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
+def apply_language_model(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The columns that ``identify_language`` adds, by a model fitted before."""
     found = language_predictor(model)("text")
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.col("_found.lang").isNotNull()
+    known = has_letters() & F.col("_found.lang").isNotNull()
     return (docs.withColumn("_found", found)
             .withColumn("lang_pred", F.when(known, F.col("_found.lang")).otherwise(UNDETERMINED))
             .withColumn("score", F.when(known, F.col("_found.score")).otherwise(F.lit(0.0)))

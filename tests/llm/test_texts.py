@@ -12,6 +12,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from netledger.llm import jobs, language, mixing, packing, quality, token_counts, utf8
 from netledger.session import Scratch
 
@@ -110,6 +111,14 @@ def test_language_is_right_on_held_out_documents(spark, small_dir, odd_docs):
     assert [row[0] for row in nothing] == ["und"]
 
 
+def test_unlabelled_documents_with_letters_stay(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [text for text in [*ODD, "a b", ""] if text and any(c.isalpha() for c in text)]
+    assert sorted(row["text"] for row in kept.collect()) == sorted(expected)
+
+
 def test_quality_is_right_on_held_out_documents(spark, small_dir, odd_docs):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     found = jobs.document_quality(spark, small_dir).where("held_out").join(labels, "doc_id")
