@@ -17,6 +17,7 @@ from netledger.llm import (
     mixing,
     nearest,
     packing,
+    passages,
     quality,
     shingle_join,
     token_counts,
@@ -117,3 +118,11 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles, component_id."""
     return shingle_join.link_documents(_table(spark, tables_dir, "documents"), Scratch(spark))
+
+
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has: doc_id, n_words,
+    n_removed and kept_sha256, the digest of the words kept."""
+    docs = _table(spark, tables_dir, "documents")
+    return (passages.remove_repeated_passages(docs, Scratch(spark))
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))

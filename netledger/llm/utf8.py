@@ -43,16 +43,18 @@ def byte_batches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of every row, and the n + 1 offsets between rows.
 
-    Words are separated by ASCII white space; A-Z count as a-z. The bytes are read in
-    chunks that end between words, so memory beyond the result stays bounded.
+    Words are separated by ASCII white space; A-Z count as a-z unless ``fold_case`` is off.
+    The bytes are read in chunks that end between words, so memory beyond the result stays
+    bounded.
     """
     space = np.zeros(256, bool)
     space[_SPACES] = True
     fold = np.arange(256, dtype=np.uint64)
-    fold[65:91] += np.uint64(32)
+    if fold_case:
+        fold[65:91] += np.uint64(32)
     values = mix64(fold + np.uint64(_ODD))
     inverse = np.uint64(pow(_ODD, -1, 1 << 64))
     powers = np.cumprod(np.r_[np.uint64(1), np.full(CHUNK_BYTES, _ODD, np.uint64)])
@@ -94,3 +96,13 @@ def _word_end(space: np.ndarray, data: np.ndarray, edges: np.ndarray, low: int,
             return high + int(gaps[0])
         high = min(high + CHUNK_BYTES, edge)
     return edge
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words that ``word_hashes`` finds begin and end, in bytes."""
+    space = np.zeros(256, bool)
+    space[_SPACES] = True
+    word = ~space[data]
+    fresh = np.r_[True, ~word[:-1]][:len(data)]
+    fresh[bounds[bounds < len(data)]] = True
+    return np.flatnonzero(word & fresh), np.flatnonzero(word & np.r_[fresh[1:] | ~word[1:], True][:len(data)]) + 1
