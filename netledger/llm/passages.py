@@ -4,8 +4,11 @@ A window is ``WINDOW`` consecutive words. Its minimiser is the smallest hash amo
 triples, so equal windows have equal minimisers and neighbouring windows mostly share theirs.
 Each stretch of windows with one minimiser travels as one packed string, a slice of the text,
 to the minimiser's bucket. There the windows are sorted, which shows for each of them the
-first document that has it. Buckets that many stretches fall into are not gathered: their
-windows are first reduced to the smallest doc_id within every task.
+first document that has it. Stretches whose minimiser occurs only once stay where they are.
+
+A passage may be in a great many documents. Every task therefore compares the texts it holds
+first: a window that one of them has already settled travels no further. And if many
+stretches share a minimiser, their windows travel one by one, to buckets of their own.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ from netledger.session import Scratch
 
 WINDOW, TRIPLE = 13, 3
 BLOCK_BYTES = 2 << 20
-#: A bucket with more stretches is counted window by window.
+#: A bucket with more stretches is split into its windows.
 LARGE_BUCKET = 20_000
 FACTORS = mix64(np.arange(500, 500 + WINDOW)) | np.uint64(1)
 
@@ -52,85 +56,123 @@ def stretches(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return least[first].view(np.int64), windows[first], windows[last]
 
 
-def packed_stretches(docs: DataFrame, only_buckets: bool = False) -> DataFrame:
-    """The stretches of all texts: ``bucket``, the document's ``doc_id`` and ``row`` key, the
-    number of the first word, and the words as one string; or their buckets only."""
-    columns = ["bucket"] if only_buckets else ["bucket", "doc_id", "row", "start", "words"]
+def shared_stretches(docs: DataFrame, large_bucket: int) -> DataFrame:
+    """The stretches of each ``row`` whose minimiser occurs elsewhere too: their ``numbers`` in
+    the text, as -1 - number if the minimiser has a large bucket. Most of a corpus is left out."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             for low, high in byte_batches(np.diff(bounds), BLOCK_BYTES):
                 part = bounds[low:high + 1] - bounds[low]
-                block = data[bounds[low]:bounds[high]]
-                hashes, starts = word_hashes(block, part, fold_case=False)
-                bucket, first, last = stretches(hashes, starts)
-                found = {"bucket": pa.array(bucket)}
-                if not only_buckets:
-                    begins, ends = word_spans(block, part)
-                    text = block.tobytes()
-                    slices = zip(begins[first].tolist(), ends[last + WINDOW - 1].tolist(), strict=True)
-                    row = np.searchsorted(starts, first, side="right") - 1
-                    found |= {c: batch.column(c).take(pa.array(row + low)) for c in ("doc_id", "row")}
-                    found |= {"start": pa.array(first - starts[row]),
-                              "words": pa.array([text[a:b] for a, b in slices], pa.binary()).cast(pa.string())}
-                yield pa.RecordBatch.from_pydict({c: found[c] for c in columns})
-
-    schema = {"bucket": "long", "doc_id": "long", "row": "long", "start": "long", "words": "string"}
-    return docs.select("doc_id", "row", "text").mapInArrow(pack, ", ".join(f"{c} {schema[c]}" for c in columns))
-
-
-def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, stretch and word number of all windows of some stretches."""
-    hashes, starts = word_hashes(*text_bytes(batch.column("words")), fold_case=False)
-    count = np.diff(starts) - WINDOW + 1
-    stretch = np.repeat(np.arange(len(count)), count)
-    inner = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
-    return (_rolled(hashes, WINDOW)[starts[stretch] + inner], stretch,
-            batch.column("start").to_numpy(zero_copy_only=False)[stretch] + inner)
-
-
-def _repeats_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word ranges covered by windows that a smaller doc_id has too. Stretches come in order of
-    bucket and doc_id; whole buckets are sorted together."""
+                hashes, starts = word_hashes(data[bounds[low]:bounds[high]], part, fold_case=False)
+                bucket, first, _ = stretches(hashes, starts)
+                row = np.searchsorted(starts, first, side="right") - 1
+                number = np.arange(len(row)) - np.searchsorted(row, row)
+                yield pa.RecordBatch.from_pydict({"bucket": bucket, "number": pa.array(number, pa.int32()),
+                                                  "row": batch.column("row").take(pa.array(row + low))})
+
+    found = docs.select("row", "text").mapInArrow(find, "bucket long, number int, row long")
+    shared = found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    number = F.when(F.col("n") > large_bucket, -1 - F.col("number")).otherwise(F.col("number"))
+    return found.join(shared, "bucket").groupBy("row").agg(F.collect_set(number).alias("numbers"))
+
+
+def _settled(window: np.ndarray, bucket: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which windows, given by hash and minimiser, a smaller doc_id among these has too."""
+    order = np.lexsort((doc, window))
+    fresh = np.r_[True, window[order][1:] != window[order][:-1]][:len(order)]
+    owner = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+    settled = np.zeros(len(order), bool)
+    settled[order] = (doc[order] > doc[owner]) & (bucket[order] == bucket[owner])
+    return settled
+
+
+def _covered(at: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word ranges that windows cover, by text and place: a window of each, first word, end."""
+    first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (np.diff(at) > WINDOW)][:len(at)])
+    last = np.r_[first[1:], len(at)][:len(first)] - 1
+    return first, at[first], at[last] + WINDOW
+
+
+def packed_stretches(texts: DataFrame) -> DataFrame:
+    """What has to be compared across tasks, and what is settled already.
+
+    Rows with ``words`` are stretches: ``bucket``, the document's ``doc_id`` and ``row`` key, the
+    number ``first`` of their first word. Rows without are ranges known to repeat, up to ``end``.
+    """
+    schema = "bucket long, doc_id long, row long, first long, end long, words string"
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("text"))
+            for low, high in byte_batches(np.diff(bounds), BLOCK_BYTES):
+                yield from pack_block(batch.slice(low, high - low), data[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low])
+
+    def pack_block(batch: pa.RecordBatch, block: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        hashes, starts = word_hashes(block, bounds, fold_case=False)
+        bucket, first, last = stretches(hashes, starts)
+        numbers = batch.column("numbers")
+        text = np.repeat(np.arange(batch.num_rows), numbers.value_lengths().fill_null(0).to_numpy())
+        numbers = numbers.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        keys = batch.column("row").to_numpy()
+        once = np.zeros(batch.num_rows, bool)
+        once[np.unique(keys, return_index=True)[1]] = True  # repeated rows share a key and a result
+        text, numbers = text[once[text]], numbers[once[text]]
+        large = numbers < 0
+        some = np.searchsorted(first, starts[text]) + np.where(large, -1 - numbers, numbers)
+        order = np.argsort(some)
+        text, large, some = text[order], large[order], some[order]
+        # Compare the windows of this block with each other.
+        sizes = last[some] - first[some] + 1
+        own = np.repeat(np.arange(len(some)), sizes)
+        at = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[some][own]
+        window = _rolled(hashes, WINDOW)[at]
+        ids = batch.column("doc_id").fill_null(0).to_numpy()
+        settled = _settled(window, bucket[some][own], ids[text][own])
+        known, begin, end = _covered(at[settled], text[own][settled])
+        known = text[own][settled][known]
+        # The rest travels: whole stretches, or single windows where a bucket would be too large.
+        single = np.flatnonzero(~settled & large[own])
+        whole = np.flatnonzero((np.bincount(own[~settled], minlength=len(some)) > 0) & ~large)
+        texts = np.r_[known, text[whole], text[own][single]]
+        begins, ends = word_spans(block, bounds)
+        raw = block.tobytes()
+        words = [raw[a:b] for a, b in zip(begins[np.r_[first[some][whole], at[single]]].tolist(),
+                                          ends[np.r_[last[some][whole], at[single]] + WINDOW - 1].tolist(), strict=True)]
+        yield pa.RecordBatch.from_pydict({
+            "bucket": np.r_[keys[known], bucket[some][whole], window[single].view(np.int64)],
+            "doc_id": ids[texts], "row": keys[texts],
+            "first": np.r_[begin, first[some][whole], at[single]] - starts[texts],
+            "end": np.r_[end, np.zeros(len(words), np.int64)] - starts[texts],
+            "words": pa.array([None] * len(known) + words, pa.binary()).cast(pa.string())})
+
+    return texts.select("doc_id", "row", "text", "numbers").mapInArrow(pack, schema)
+
+
+def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All word ranges that a smaller doc_id has too, from stretches in order of their buckets."""
     for batch in whole_groups(batches, "bucket", BLOCK_BYTES):
-        bucket, doc, row = (batch.column(c).to_numpy() for c in ("bucket", "doc_id", "row"))
-        window, stretch, at = _windows(batch)
-        order = np.argsort(window, kind="stable")  # equal windows stay in order of doc_id
-        fresh = np.r_[True, window[order][1:] != window[order][:-1]]
-        owner = stretch[order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]]
-        own = stretch[order]
-        again = np.sort(order[(doc[own] > doc[owner]) & (bucket[own] == bucket[owner])])
-        at, stretch = at[again], stretch[again]
-        first = np.flatnonzero(np.r_[True, (stretch[1:] != stretch[:-1]) | (np.diff(at) > WINDOW)][:len(at)])
-        last = np.r_[first[1:], len(at)][:len(first)] - 1
-        yield pa.RecordBatch.from_pydict({"row": row[stretch[first]], "first": at[first], "end": at[last] + WINDOW})
-
-
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low in range(0, batch.num_rows, 1 << 14):
-            part = batch.slice(low, 1 << 14)
-            window, stretch, at = _windows(part)
-            columns = {c: part.column(c).take(pa.array(stretch)) for c in ("bucket", "doc_id", "row")}
-            yield pa.RecordBatch.from_pydict(columns | {"window": window.view(np.int64), "first": at})
-
-
-def repeated_ranges(docs: DataFrame, scratch: Scratch, large_bucket: int = LARGE_BUCKET) -> DataFrame:
+        travelled = batch.column("words").is_valid()
+        yield batch.filter(pc.invert(travelled)).select(["row", "first", "end"])
+        batch = batch.filter(travelled)
+        bucket, doc, row, first = (batch.column(c).to_numpy() for c in ("bucket", "doc_id", "row", "first"))
+        hashes, starts = word_hashes(*text_bytes(batch.column("words")), fold_case=False)
+        count = np.diff(starts) - WINDOW + 1
+        own = np.repeat(np.arange(len(count)), count)
+        inner = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+        again = np.flatnonzero(_settled(_rolled(hashes, WINDOW)[starts[own] + inner], bucket[own], doc[own]))
+        known, begin, end = _covered((first[own] + inner)[again], own[again])
+        yield pa.RecordBatch.from_pydict({"row": row[own[again][known]], "first": begin, "end": end})
+
+
+def repeated_ranges(texts: DataFrame, scratch: Scratch, large_bucket: int = LARGE_BUCKET) -> DataFrame:
     """Word ranges (``first`` up to before ``end``) of each ``row`` that an earlier doc_id has."""
-    large = scratch.write("large-buckets", packed_stretches(docs, only_buckets=True).groupBy("bucket")
-                          .agg(F.count("*").alias("n")).where(F.col("n") > large_bucket).select("bucket"))
-    packed = packed_stretches(docs)
-    ranges = "row long, first long, end long"
-    if large.isEmpty():
-        return packed.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(_repeats_in_buckets, ranges)
-    found = (packed.join(large, "bucket", "left_anti").repartition("bucket")
-             .sortWithinPartitions("bucket", "doc_id").mapInArrow(_repeats_in_buckets, ranges))
-    single = scratch.write("single-windows", packed.join(large, "bucket", "left_semi").mapInArrow(
-        _single_windows, "bucket long, doc_id long, row long, window long, first long"))
-    owners = single.groupBy("bucket", "window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    again = single.join(owners.where("owner < last").drop("last"), ["bucket", "window"]).where("doc_id > owner")
-    return found.unionByName(again.select("row", "first", (F.col("first") + WINDOW).alias("end")))
+    shared = scratch.write("shared-stretches", shared_stretches(
+        texts.where("doc_id is not null and text is not null"), large_bucket))
+    # Joined like the ranges in the end, so that Spark moves the texts to their rows once for both.
+    return (packed_stretches(texts.join(shared, "row", "left")).repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_compare_buckets, "row long, first long, end long"))
 
 
 def without_ranges(text: str, ranges: str) -> Column:
@@ -166,9 +208,8 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch, large_bucket: in
     costs no other row a word. Rows with equal doc_id never cost each other words. Other
     columns are ignored whatever their names.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    ranges = scratch.write("repeated-ranges", repeated_ranges(
-        keyed.where("doc_id is not null and text is not null"), scratch, large_bucket))
-    ranges = ranges.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
-    return (keyed.join(ranges, "row", "left").select("doc_id", without_ranges("text", "ranges").alias("kept"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    ranges = (repeated_ranges(texts, scratch, large_bucket).groupBy("row")
+              .agg(F.collect_set(F.struct("first", "end")).alias("ranges")))
+    return (texts.join(ranges, "row", "left").select("doc_id", without_ranges("text", "ranges").alias("kept"))
             .select("doc_id", "kept.n_words", "kept.n_removed", "kept.text"))

@@ -73,8 +73,9 @@ def passages_by_hand(rows):
         yield doc, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
-@pytest.mark.parametrize("large_bucket", [passages.LARGE_BUCKET, 30])
-def test_removed_passages_equal_brute_force(spark, large_bucket):
+@pytest.mark.parametrize(("large_bucket", "block"), [(passages.LARGE_BUCKET, passages.BLOCK_BYTES), (30, 2000), (1, 500)])
+def test_removed_passages_equal_brute_force(spark, monkeypatch, large_bucket, block):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block)
     rng = random.Random(2)
     shared = [str(rng.randint(0, 40)) for _ in range(400)]
     rows = [(0, None), (1, ""), (None, " ".join(shared)), (2, "Word " * 50), (3, "word " * 50 + "Word " * 13)]
