@@ -56,7 +56,7 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """At most ``per_language`` (lang, excerpt) pairs of each language, chosen by hash of doc_id.
 
     An excerpt starts at a hashed place in its text. Only this training sample is cut. Each
-    language's row count tells which hashes may be among its first ones, so that about twice
+    language's number of documents tells which hashes may be among its first ones, so that about twice
     the sample is ranked, however many rows and tasks there are.
     """
     spread = F.xxhash64("doc_id", F.lit(3))
@@ -64,9 +64,9 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     first = Window.partitionBy("lang").orderBy(share, "doc_id")
     start = F.pmod(spread, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     usable = docs.where("lang is not null and length(text) > 3")
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"))  # the model has a column for each, too
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))  # the model has a column for each, too
     return [(row["lang"], row["excerpt"]) for row in
-            usable.join(F.broadcast(sizes), "lang").where(share * F.col("rows") <= 2 * per_language + 100)
+            usable.join(F.broadcast(sizes), "lang").where(share * F.col("ids") <= 2 * per_language + 100)
             .select("lang", "doc_id", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
             .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
             .orderBy("lang", "place").collect()]

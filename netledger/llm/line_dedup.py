@@ -5,7 +5,8 @@ Prefix doubling ranks its suffixes: two suffixes have equal rank in round k if t
 2^k lines agree, and a rank is the first place where these lines occur. Suffixes of equal
 rank are the intervals of the suffix array whose common prefix is at least that long. They
 show every run of ``min_words`` or more words that occurred before; overlapping runs join up
-to maximal ones, and all but the first copy are deleted. Everything is DataFrame operations.
+to maximal ones, and all but the first copy are deleted. A run that overlaps its own first
+copy belongs to it and stays. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def repeated_runs(lines: DataFrame, scratch: Scratch) -> DataFrame:
                 .withColumn("end", F.col("at") + F.col("n"))
                 .join(ends.withColumnRenamed("at", "end"), "end")
                 .select("at", "n", "head", "tail"))
-        later = _ranked(here.withColumn("length", F.col("n")), "length", "head", "tail").where("at > rank").select("at", "n")
+        later = _ranked(here.withColumn("length", F.col("n")), "length", "head", "tail").where("at >= rank + n").select("at", "n")
         later = scratch.write(f"later-{round_}", later)
         found = later if found is None else found.unionByName(later)
         if longest < 2 * width:

@@ -179,3 +179,10 @@ def test_cascade_is_exact_over_its_universe(spark):
     cascade = url_filter.BloomCascade.build(listed, universe, Scratch(spark), "test")
     assert len(cascade.levels) > 2
     assert universe.where(cascade.contains(F.col("key")) != (F.xxhash64("key") % 10 == 0)).count() == 0
+
+
+def test_overlapping_repeats_keep_their_first_copy(spark):
+    line = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, "\n".join([line] * 5)), (2, "\n".join([line] * 3))], "doc_id long, text string")
+    kept = {row["doc_id"]: row["text"].count("w0") for row in line_dedup.remove_repeated_lines(docs, Scratch(spark)).collect()}
+    assert kept[1] >= 3 and kept[2] == 0
