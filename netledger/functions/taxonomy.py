@@ -35,6 +35,9 @@ LABEL_SOURCE_PRIORITY = ["cmdb", "cloud_api", "edr", "network_scanner", "manual"
 KEY_CLASSES = ["mac_address", "ip_address", "hostname"]
 KEY_PREFIX = {"mac_address": "mac", "ip_address": "ip", "hostname": "host"}
 
+# What a changed field of an asset document is about.
+SEMANTIC_TYPES = ["identity", "address", "service", "attribute", "label", "state", "evidence", "other"]
+
 # Pipeline stages and event types of the stage-event contract.
 STAGES = ["orchestrate", "scan_shard", "normalize_validate", "entity_resolve_merge", "compute_changes"]
 EVENT_STAGE = {

@@ -230,6 +230,18 @@ def adapted_summary(adapted: DataFrame) -> DataFrame:
         "os_name", "os_accuracy", F.size("services").alias("service_count"))
 
 
+def first_received(adapted: DataFrame, copies: str | None = None) -> DataFrame:
+    """The earliest received record of each observation (ties: smaller record_id), and how often
+    it came, if ``copies`` names a column for that. Records without an observation id all stay."""
+    cols = [c for c in adapted.columns if c not in ("tenant_ref", "zone_ref", "observation_id")]
+    kept = (adapted.filter(F.col("observation_id").isNotNull()).groupBy("tenant_ref", "zone_ref", "observation_id")
+            .agg(F.min_by(F.struct(*cols), F.struct("received_at", "record_id")).alias("k"), F.count(F.lit(1)).alias("_copies"))
+            .select("tenant_ref", "zone_ref", "observation_id", "k.*", "_copies"))
+    unkeyed = adapted.filter(F.col("observation_id").isNull()).withColumn("_copies", F.lit(1).cast("bigint"))
+    both = kept.unionByName(unkeyed)
+    return both.withColumnRenamed("_copies", copies) if copies else both.drop("_copies")
+
+
 def ingest_source_records(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Valid canonical feed observations, quarantine rows, and the dropped re-sent copies.
 
@@ -244,14 +256,7 @@ def ingest_source_records(checked: DataFrame) -> tuple[DataFrame, DataFrame, Dat
         "normalize_validate", tx.OBSERVATION_INVALID, F.col("errors"), F.lit(None).cast("string"),
         F.struct("record_id", "received_at", "source_kind", "source_name", "device_ref", "body"), F.col("record_id"))
     adapted = adapt_source_records(checked.filter(F.size("errors") == 0).drop("errors"))
-    keyed = adapted.filter(F.col("observation_id").isNotNull())
-    cols = [c for c in adapted.columns if c not in ("tenant_ref", "zone_ref", "observation_id")]
-    kept = (keyed.groupBy("tenant_ref", "zone_ref", "observation_id")
-                 .agg(F.min_by(F.struct(*cols), F.struct("received_at", "record_id")).alias("k"),
-                      F.count(F.lit(1)).alias("copies"))
-                 .select("tenant_ref", "zone_ref", "observation_id", "k.*", "copies"))
-    unkeyed = adapted.filter(F.col("observation_id").isNull()).withColumn("copies", F.lit(1).cast("bigint"))
-    candidates = kept.unionByName(unkeyed)
+    candidates = first_received(adapted, "copies")
     dropped = candidates.select("tenant_ref", "zone_ref", "observation_id", (F.col("copies") - 1).alias("dropped"))
     checked_obs = validate(canonicalize(candidates.drop("copies", "received_at")))
     valid = checked_obs.filter(F.size("errors") == 0).drop("errors")

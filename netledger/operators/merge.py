@@ -29,19 +29,19 @@ def seen() -> list[Column]:
             F.max_by("observation_id", F.struct("observed_at", "observation_id")).alias("last_observation")]
 
 
-def merge_names(resolved: DataFrame) -> DataFrame:
-    n = resolved.select(*ASSET_KEY, "observation_id", "observed_at", F.explode(F.array_distinct("names")).alias("value"))
-    return (n.groupBy(*ASSET_KEY, "value")
+def merge_names(resolved: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
+    n = resolved.select(*key, "observation_id", "observed_at", F.explode(F.array_distinct("names")).alias("value"))
+    return (n.groupBy(*key, "value")
              .agg(*seen())
-             .select(*ASSET_KEY, F.lit("hostname").alias("kind"), "value", "first_seen", "last_seen",
+             .select(*key, F.lit("hostname").alias("kind"), "value", "first_seen", "last_seen",
                      "last_observation", F.lit(0.5).alias("confidence")))
 
 
-def merge_addresses(resolved: DataFrame) -> DataFrame:
-    a = resolved.select(*ASSET_KEY, "observation_id", "observed_at",
+def merge_addresses(resolved: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
+    a = resolved.select(*key, "observation_id", "observed_at",
                         F.explode(F.array_distinct("addresses")).alias("a"))
     a = a.filter(F.col("a.ip").isNotNull())
-    return (a.groupBy(*ASSET_KEY, F.col("a.ip").alias("ip"), F.col("a.mac").alias("mac"))
+    return (a.groupBy(*key, F.col("a.ip").alias("ip"), F.col("a.mac").alias("mac"))
              .agg(*seen())
              .withColumn("confidence", F.lit(0.7)))
 
@@ -49,18 +49,18 @@ def merge_addresses(resolved: DataFrame) -> DataFrame:
 SERVICE_KEY = ["protocol", "port", "service_name", "product", "version"]
 
 
-def service_sightings(resolved: DataFrame) -> DataFrame:
+def service_sightings(resolved: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
     """One row per service entry of each observation, with its position."""
-    s = resolved.select(*ASSET_KEY, "observation_id", "observed_at",
+    s = resolved.select(*key, "observation_id", "observed_at",
                         F.posexplode(F.coalesce("services", F.array())).alias("position", "s"))
-    return s.select(*ASSET_KEY, "observation_id", "observed_at", "position",
+    return s.select(*key, "observation_id", "observed_at", "position",
                     *[F.col(f"s.{c}").alias(c) for c in SERVICE_KEY], F.col("s.state").alias("state"),
                     F.col("s.cpe").alias("cpe"))
 
 
-def merge_services(resolved: DataFrame) -> DataFrame:
-    s = service_sightings(resolved).filter(F.col("protocol").isNotNull() & F.col("port").isNotNull())
-    return (s.groupBy(*ASSET_KEY, *SERVICE_KEY)
+def merge_services(resolved: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
+    s = service_sightings(resolved, key).filter(F.col("protocol").isNotNull() & F.col("port").isNotNull())
+    return (s.groupBy(*key, *SERVICE_KEY)
              .agg(*seen(),
                   F.array_sort(F.collect_set("state")).alias("states"),
                   F.collect_set(F.coalesce("cpe", F.array().cast("array<string>"))).alias("_cpes"))
@@ -74,36 +74,36 @@ def merge_evidence(resolved: DataFrame) -> DataFrame:
                          F.min("shard_id").alias("shard_id"), F.min("raw_uri").alias("raw_uri")))
 
 
-def label_sightings(resolved: DataFrame) -> DataFrame:
+def label_sightings(resolved: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
     """Label entries of observations, values trimmed, empty values dropped."""
-    e = resolved.select(*ASSET_KEY, "observation_id", "observed_at", "source_kind",
+    e = resolved.select(*key, "observation_id", "observed_at", "source_kind",
                         F.explode(F.coalesce("labels", F.create_map().cast("map<string,string>")))
                         .alias("label_key", "raw_value"))
     e = e.withColumn("label_value", ustrip(F.col("raw_value")))
     return e.filter(F.col("label_value").isNotNull() & (F.col("label_value") != "")).drop("raw_value")
 
 
-def _label_order() -> Column:
+def label_order() -> Column:
     """Most trusted source first, then the latest write, then the greatest observation id."""
     return F.struct((-tx.rank_in(F.col("source_kind"), tx.LABEL_SOURCE_PRIORITY)).alias("trust"),
                     F.col("observed_at"), F.col("observation_id"))
 
 
-def merge_labels(resolved: DataFrame) -> DataFrame:
-    s = label_sightings(resolved)
-    return (s.groupBy(*ASSET_KEY, "label_key")
+def merge_labels(resolved: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
+    s = label_sightings(resolved, key)
+    return (s.groupBy(*key, "label_key")
              .agg(F.max_by(F.struct("label_value", "source_kind", "observed_at", "observation_id"),
-                           _label_order()).alias("w"))
-             .select(*ASSET_KEY, "label_key", "w.*"))
+                           label_order()).alias("w"))
+             .select(*key, "label_key", "w.*"))
 
 
-def merge_os(resolved: DataFrame) -> DataFrame:
+def merge_os(resolved: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
     c = resolved.filter(F.col("os_name").isNotNull() & F.col("os_accuracy").isNotNull()).select(
-        *ASSET_KEY, "os_name", (F.col("os_accuracy") / 100).alias("confidence"), "observed_at", "observation_id")
-    return (c.groupBy(*ASSET_KEY)
+        *key, "os_name", (F.col("os_accuracy") / 100).alias("confidence"), "observed_at", "observation_id")
+    return (c.groupBy(*key)
              .agg(F.max_by(F.struct("os_name", "confidence", "observation_id", "observed_at"),
                            F.struct("confidence", "observed_at", "observation_id")).alias("w"))
-             .select(*ASSET_KEY, "w.*"))
+             .select(*key, "w.*"))
 
 
 def lifecycle(first_seen: Column, last_seen: Column, as_of: Column, days: int = FRESHNESS_DAYS):
@@ -152,54 +152,56 @@ def asset_summary(parts: dict[str, DataFrame]) -> DataFrame:
                       "os_name")
 
 
-def _nested(part: DataFrame, item: Column, alias: str, order: list[str]) -> DataFrame:
-    return (part.groupBy(*ASSET_KEY)
+def _nested(part: DataFrame, item: Column, alias: str, order: list[str],
+            key: list[str] = ASSET_KEY) -> DataFrame:
+    return (part.groupBy(*key)
                 .agg(F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], item.alias("v"))))
                      .alias("_items"))
-                .select(*ASSET_KEY, F.transform("_items", lambda x: x["v"]).alias(alias)))
+                .select(*key, F.transform("_items", lambda x: x["v"]).alias(alias)))
 
 
 def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_rules",
-                    primary: DataFrame | None = None) -> DataFrame:
+                    primary: DataFrame | None = None, key: list[str] = ASSET_KEY) -> DataFrame:
     """One nested asset document per asset from the narrow merge-state tables.
 
     Lists are sorted by their merge keys, so a document does not depend on input order.
     A document cites as evidence the observations that last saw its names, addresses and
     services and those its labels and OS come from. Its size therefore depends on the
     asset's distinct items, not its sightings; the evidence table lists every sighting.
+    ``key`` may add columns to the asset key, such as a version number: parts other than
+    evidence then hold the asset's items at each version, and each version gets a document.
     """
     names = _nested(parts["names"], F.struct("kind", "value", "first_seen", "last_seen", "confidence"),
-                    "names", ["value"])
+                    "names", ["value"], key)
     addresses = _nested(parts["addresses"], F.struct("ip", "mac", "first_seen", "last_seen", "confidence"),
-                        "addresses", ["ip", "mac"])
+                        "addresses", ["ip", "mac"], key)
     services = _nested(parts["services"], F.struct(
         "protocol", "port", "states", "service_name", "product", "version",
-        F.col("cpes").alias("cpe"), "first_seen", "last_seen"), "services", SERVICE_KEY)
+        F.col("cpes").alias("cpe"), "first_seen", "last_seen"), "services", SERVICE_KEY, key)
     # A document's evidence entries all name a run; feed records belong to no scan run and
     # cite their feed batch (the UTC day they were observed) instead.
     evidence_run = F.coalesce(F.col("run_id"), F.concat(F.lit("feed-"), F.date_format("observed_at", "yyyyMMdd")))
-    cited = [parts[p].select(*ASSET_KEY, F.col("last_observation").alias("observation_id"))
+    cited = [parts[p].select(*key, F.col("last_observation").alias("observation_id"))
              for p in ("names", "addresses", "services")]
-    cited += [parts[p].select(*ASSET_KEY, "observation_id") for p in ("labels", "os")]
-    behind = parts["evidence"].join(reduce(DataFrame.union, cited).distinct(), [*ASSET_KEY, "observation_id"],
-                                    "left_semi")
+    cited += [parts[p].select(*key, "observation_id") for p in ("labels", "os")]
+    behind = parts["evidence"].join(reduce(DataFrame.union, cited).distinct(), [*ASSET_KEY, "observation_id"])
     evidence = _nested(behind, F.struct(evidence_run.alias("run_id"), "shard_id", "observation_id",
                                                    "observed_at", "raw_uri"),
-                       "evidence", ["observed_at", "observation_id"])
-    labels = (parts["labels"].groupBy(*ASSET_KEY)
+                       "evidence", ["observed_at", "observation_id"], key)
+    labels = (parts["labels"].groupBy(*key)
               .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label_key", "label_value"))))
                    .alias("labels")))
-    os = parts["os"].select(*ASSET_KEY, F.struct(F.col("os_name").alias("name"), "confidence").alias("os"))
+    os = parts["os"].select(*key, F.struct(F.col("os_name").alias("name"), "confidence").alias("os"))
     doc = (parts["lifecycle"].drop("days_since_seen")
-           .join(names, ASSET_KEY, "left").join(addresses, ASSET_KEY, "left")
-           .join(services, ASSET_KEY, "left").join(evidence, ASSET_KEY, "left")
-           .join(labels, ASSET_KEY, "left").join(os, ASSET_KEY, "left"))
+           .join(names, key, "left").join(addresses, key, "left")
+           .join(services, key, "left").join(evidence, key, "left")
+           .join(labels, key, "left").join(os, key, "left"))
     if primary is not None:
         doc = doc.join(primary, ASSET_KEY, "left")
     else:
         doc = doc.withColumn("primary_key", F.lit(None).cast("string"))
     return doc.select(
-        F.lit(tx.SCHEMA_VERSION).alias("schema_version"), *ASSET_KEY, "first_seen", "last_seen", "active",
+        F.lit(tx.SCHEMA_VERSION).alias("schema_version"), *key, "first_seen", "last_seen", "active",
         F.struct(F.coalesce("names", F.array()).alias("names"),
                  F.coalesce("addresses", F.array()).alias("addresses")).alias("identity"),
         F.coalesce("services", F.array()).alias("services"),
@@ -220,12 +222,12 @@ def primary_keys_of_assets(resolved: DataFrame) -> DataFrame:
                     .agg(F.min(F.concat(prefix, F.lit(":"), F.col("key_value"))).alias("primary_key")))
 
 
-def export_asset_documents(assets: DataFrame) -> DataFrame:
+def export_asset_documents(assets: DataFrame, key: list[str] = ASSET_KEY) -> DataFrame:
     """Asset documents as JSON text with absent values omitted and keys sorted."""
     from netledger.functions.jsonfmt import canonical_json
-    doc = F.struct(*[F.col(c) for c in assets.columns])
+    doc = F.struct(*[F.col(c) for c in assets.columns if c in ASSET_KEY or c not in key])
     dtype = assets.select(doc.alias("d")).schema["d"].dataType
-    return assets.select(*ASSET_KEY, canonical_json(doc, dtype).alias("asset_json"))
+    return assets.select(*key, canonical_json(doc, dtype).alias("asset_json"))
 
 
 def fold_parts(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -258,7 +260,7 @@ def fold_parts(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str
                      F.min("shard_id").alias("shard_id"), F.min("raw_uri").alias("raw_uri")))
     labels = (u("labels").groupBy(*ASSET_KEY, "label_key")
               .agg(F.max_by(F.struct("label_value", "source_kind", "observed_at", "observation_id"),
-                            _label_order()).alias("w"))
+                            label_order()).alias("w"))
               .select(*ASSET_KEY, "label_key", "w.*"))
     os = (u("os").groupBy(*ASSET_KEY)
           .agg(F.max_by(F.struct("os_name", "confidence", "observation_id", "observed_at"),

@@ -34,8 +34,10 @@ XML_OPTIONS = {
 
 # What may stand anywhere between elements, and one XML document without it: a document type
 # at most, one root element, white space (a scanner warning appended after the root fails).
-# Neither pattern repeats a group, so long runs of blanks or comments need no deep matching.
-ASIDES = r"(?s)<!--.*?-->|<\?.*?\?>"
+# Neither pattern repeats a group, so long runs of blanks or comments need no deep matching. What
+# is never closed takes the rest of the text, so that many such marks aren't each searched to the
+# end. Comment marks inside character data are text and go with it.
+ASIDES = r"(?s)<!\[CDATA\[(?:.*?\]\]>|.*+)|<!--(?:.*?-->|.*+)|<\?(?:.*?\?>|.*+)"
 SINGLE_ROOT = r"(?s)^\s*+(?:<!DOCTYPE[^>]*+>\s*+)?<([A-Za-z_][\w.:-]*+)(?:\s[^>]*)?(?:/>|>.*</\1\s*+>)\s*+$"
 
 PORT_STATES_KEPT = ["open", "closed", "filtered", "open|filtered", "unknown"]

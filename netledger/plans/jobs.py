@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from netledger.operators import artifacts as art
 from netledger.operators import events, feeds, history, identity, manifests, matching, merge, observations
 from netledger.operators import reports, scan_xml
-from netledger.plans import pipeline
+from netledger.plans import pipeline, timeline
 from netledger.plans.inventory import Inventory
 from netledger.session import new_store_path
 from netledger.sources.store import TableStore
@@ -180,7 +180,7 @@ def ingest_source_records(spark, tables_dir):
 
 def canonicalize_observations(spark, tables_dir):
     inv = _inv(spark, tables_dir)
-    feed = feeds.adapt_source_records(inv.feed_passing)
+    feed = feeds.first_received(feeds.adapt_source_records(inv.feed_passing))
     scan = observations.scan_observations(inv.hosts)
     cols = ["observation_id", "tenant_ref", "zone_ref", "names", "addresses"]
     both = scan.select(*cols).unionByName(feed.select(*cols))
@@ -189,7 +189,7 @@ def canonicalize_observations(spark, tables_dir):
 
 def validate_observations(spark, tables_dir):
     inv = _inv(spark, tables_dir)
-    feed = feeds.adapt_source_records(inv.feed_passing).drop("received_at")
+    feed = feeds.first_received(feeds.adapt_source_records(inv.feed_passing)).drop("received_at")
     scan = observations.scan_observations(inv.hosts)
     both = scan.unionByName(feed.select(*scan.columns))
     return observations.validate_observations(observations.validate(observations.canonicalize(both)))
@@ -539,3 +539,40 @@ def rebuild_late_history(spark, tables_dir):
 def update_inventory_stream(spark, tables_dir):
     from netledger.streaming.inventory_stream import update_inventory_stream as run
     return run(spark, tables_dir)
+
+
+# The inventory through time
+
+def build_asset_history(spark, tables_dir):
+    """Every version of every asset with the document that held from one run to the next."""
+    inv = _inv(spark, tables_dir)
+    return timeline.build_history(inv, _store(spark, "build_asset_history")).select(
+        *SCOPE, "asset_id", "run_id", "valid_from", "valid_to", "first_seen", "last_seen", "active", "document")
+
+
+def _change_log(inv: Inventory, store: TableStore) -> DataFrame:
+    return timeline.log_changes(timeline.build_history(inv, store), store)
+
+
+def asset_change_log(spark, tables_dir):
+    """What changed in each version, as a diff that leads from one document to the next."""
+    return _change_log(_inv(spark, tables_dir), _store(spark, "asset_change_log"))
+
+
+def resolve_runs_in_order(spark, tables_dir):
+    """Each observation matched to the assets that the runs before its own left behind."""
+    return timeline.resolve_in_order(_inv(spark, tables_dir), _store(spark, "resolve_runs_in_order"))
+
+
+def trace_records_to_source(spark, tables_dir, as_of=None):
+    """The scanner file or feed row behind every asset, change event and rejected record."""
+    inv = _inv(spark, tables_dir)
+    changes = _change_log(inv, _store(spark, "trace_records_to_source"))
+    return timeline.trace_to_source(inv, changes, _as_of(inv, as_of))
+
+
+def publish_reporting_tables(spark, tables_dir, as_of=None):
+    """The dashboard tables, published together, and one summary row per scope."""
+    inv = _inv(spark, tables_dir)
+    store = _store(spark, "publish_reporting_tables")
+    return timeline.publish_reports(inv, store, _as_of(inv, as_of), _change_log(inv, store), quarantine_rows(inv))

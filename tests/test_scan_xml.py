@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,14 @@ def test_long_blank_tail_and_many_comments_do_not_stop_other_files(spark):
     assert readable == {"a-tail": True, "a-two": True, "a-comments": True, "a-text": False, "a-nan": True}
     facts = hosts.where("artifact_id = 'a-nan'").select(scan_xml.host_facts(F.col("host")).alias("f")).first()
     assert facts.f.rtt_ms is None
+
+
+def test_marks_that_never_close_cost_no_more_than_their_length(spark):
+    host = "<host><address addr='192.0.2.1' addrtype='ipv4'/></host>"
+    files = [f"<nmaprun>{host}{mark * (1_000_000 // len(mark))}</nmaprun>" for mark in ("<!-- ", "<? ", "<![CDATA[ ")]
+    files.append(f"<nmaprun>{host}<x><![CDATA[ <!-- no comment ]]></x></nmaprun>")
+    rows = [(str(i), bytearray(text.encode()), "xml") for i, text in enumerate(files)]
+    table = spark.createDataFrame(rows, "artifact_id string, content binary, payload_format string")
+    started = time.monotonic()
+    found = {r["artifact_id"]: r["readable"] for r in scan_xml.parse_hosts(table).collect()}
+    assert found == {"0": False, "1": False, "2": False, "3": True} and time.monotonic() - started < 60
