@@ -536,6 +536,12 @@ def rebuild_late_history(spark, tables_dir):
     return backfill.rebuild_late_history(_inv(spark, tables_dir))
 
 
+def stream_run_ledger(spark, tables_dir):
+    """One row per run with what it brought, kept up as manifests arrive."""
+    from netledger.streaming.run_ledger import RunLedger
+    return RunLedger(spark, tables_dir, _store(spark, "stream_run_ledger")).update()
+
+
 def update_inventory_stream(spark, tables_dir):
     from netledger.streaming.inventory_stream import update_inventory_stream as run
     return run(spark, tables_dir)

@@ -20,8 +20,9 @@ SCOPE = ["tenant_ref", "zone_ref"]
 ASSET_KEY = merge.ASSET_KEY
 
 
-def build_history(inv: Inventory, store: TableStore) -> DataFrame:
-    """Publish ``asset_history``: every version of every asset with its document.
+def build_history(inv: Inventory, store: TableStore, by_scope: bool = False) -> DataFrame:
+    """Publish ``asset_history``: every version of every asset with its document. With
+    ``by_scope`` only the scopes that ``inv`` covers are replaced.
 
     Versions whose document breaks the asset schema go to quarantine instead. The table
     follows from all runs and observations, so applying a run again changes nothing.
@@ -35,7 +36,11 @@ def build_history(inv: Inventory, store: TableStore) -> DataFrame:
         checked.filter(F.size("errors") > 0).withColumn("shard_id", F.lit(None).cast("string")), "entity_resolve_merge",
         "ASSET_SCHEMA_VALIDATION_FAILED", F.col("errors"), F.lit(None).cast("string"), F.struct("asset_id", "document"),
         F.col("asset_id")))
-    return store.publish(checked.filter(F.size("errors") == 0).drop("errors", "turn", "versions"), "asset_history")
+    valid = checked.filter(F.size("errors") == 0).drop("errors", "turn", "versions")
+    if by_scope:
+        store.write_partitions(valid, "asset_history", SCOPE)
+        return valid
+    return store.publish(valid, "asset_history")
 
 
 def history_changes(versions: DataFrame) -> DataFrame:
@@ -68,15 +73,19 @@ def change_log_errors() -> Column:
              "/evidence:required"))))
 
 
-def log_changes(versions: DataFrame, store: TableStore) -> DataFrame:
-    """Write valid change events to ``asset_change_log`` by day, and quarantine the others.
-    Writing the same history again replaces the days it has."""
+def log_changes(versions: DataFrame, store: TableStore, by_scope: bool = False) -> DataFrame:
+    """Write valid change events to ``asset_change_log`` by day, or by scope, and quarantine the
+    others. Writing the same history again replaces the days or scopes it has."""
     checked = materialize(history_changes(versions).withColumn("errors", change_log_errors()))
     write_quarantine(store, observations.quarantine_rows(
         checked.filter(F.size("errors") > 0).withColumn("shard_id", F.lit(None).cast("string")), "compute_changes",
         "CHANGE_COMPUTE_FAILED", F.col("errors"), F.lit(None).cast("string"),
         F.struct("change_id", "asset_id", "run_id", "observed_at"), F.col("change_id")))
-    valid = checked.filter(F.size("errors") == 0).drop("errors").withColumn("day", F.to_date("observed_at"))
+    valid = checked.filter(F.size("errors") == 0).drop("errors")
+    if by_scope:
+        store.write_partitions(valid, "asset_change_log", SCOPE)
+        return valid
+    valid = valid.withColumn("day", F.to_date("observed_at"))
     return store.write_partitions(valid, "asset_change_log", ["day"]).drop("day")
 
 
