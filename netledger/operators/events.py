@@ -119,39 +119,52 @@ def _event(df: DataFrame, event_type: str, emitted: Column, payload: Column, sha
         F.lit(stage).alias("stage"), shard.alias("shard_id"), F.to_json(payload).alias("payload"))
 
 
-def derive_stage_events(runs: DataFrame, manifests: DataFrame, artifacts: DataFrame, scan_valid: DataFrame,
-                        scan_quarantine: DataFrame, resolved: DataFrame, changes: DataFrame) -> DataFrame:
+def shard_results(dispatches: DataFrame, artifacts: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per dispatched shard of a registered run: when it was first sent out, how many
+    targets its last attempt had, and the files it delivered. A dispatch without targets asks
+    for all of its run's."""
+    shard = [*RUN_KEY, "shard_id"]
+    sent = dispatches.groupBy(*shard).agg(
+        F.min("dispatched_at").alias("dispatched_at"),
+        F.max_by(F.coalesce(F.size("targets"), F.lit(0)), F.struct("attempt", "dispatch_id")).alias("own_targets"))
+    files = artifacts.groupBy(*shard).agg(F.max("delivered_at").alias("delivered_at"),
+                                          F.array_sort(F.collect_set("payload_uri")).alias("raw_artifact_uris"))
+    own = F.when(F.col("own_targets") > 0, F.col("own_targets")).otherwise(F.col("target_count"))
+    return (sent.join(runs.select(*RUN_KEY, "status", "target_count", F.coalesce("ended_at", "started_at").alias("run_time")), RUN_KEY)
+            .join(files, shard, "left")
+            .select(*shard, "status", "dispatched_at", F.coalesce("delivered_at", "run_time").alias("completed_at"),
+                    own.alias("target_count"), F.coalesce("raw_artifact_uris", F.array().cast("array<string>")).alias("raw_artifact_uris")))
+
+
+def derive_stage_events(runs: DataFrame, manifests: DataFrame, shards: DataFrame, scan_valid: DataFrame,
+                        scan_quarantine: DataFrame, resolved: DataFrame, collisions: DataFrame, changes: DataFrame) -> DataFrame:
     """Run, shard, normalize, dedup and changes events rebuilt from stored results.
 
-    Events of later stages are stamped with the run's time (end, else start); ids are
-    stable hashes of type, scope, run and shard so rebuilding yields identical rows.
+    ``shards`` comes from ``shard_results``; a shard ends as its run did. Events of later
+    stages are stamped with the run's time (end, else start); ids are stable hashes of type,
+    scope, run and shard so rebuilding yields identical rows.
     """
     run_time = F.coalesce("ended_at", "started_at")
+    finished = F.col("status").isin(tx.FINAL_RUN_STATUSES)
     started = _event(runs.join(manifests.select(*RUN_KEY, "manifest_uri"), RUN_KEY, "left"), "run.started",
                      F.col("started_at"), F.struct(F.col("manifest_uri").alias("run_manifest_ref")))
-    completed = _event(runs.filter(F.col("status").isin(tx.FINAL_RUN_STATUSES)), "run.completed",
-                       run_time, F.struct("status"))
-    shard_rows = (artifacts.groupBy(*RUN_KEY, "shard_id")
-                  .agg(F.min("observed_at").alias("first"), F.max("delivered_at").alias("last"),
-                       F.array_sort(F.collect_set("payload_uri")).alias("raw_artifact_uris"),
-                       F.count(F.lit(1)).alias("artifacts"))
-                  .join(runs.select(*RUN_KEY), RUN_KEY, "left_semi"))
-    shard_started = _event(shard_rows, "shard.started", F.col("first"),
-                           F.struct("shard_id", F.col("artifacts").alias("target_count")), F.col("shard_id"))
-    shard_done = _event(shard_rows, "shard.completed", F.col("last"),
-                        F.struct("shard_id", F.lit("succeeded").alias("status"), "raw_artifact_uris"),
-                        F.col("shard_id"))
-    parsed = scan_valid.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("parsed_count"))
-    invalid = scan_quarantine.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("invalid_count"))
-    merged = (resolved.filter(F.col("origin") == "scan").groupBy(*RUN_KEY)
-              .agg(F.count(F.lit(1)).alias("assets_upserted")))
-    written = changes.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("change_events_written"))
-    per_run = (runs.select(*RUN_KEY, run_time.alias("t")).join(parsed, RUN_KEY, "left")
-               .join(invalid, RUN_KEY, "left").join(merged, RUN_KEY, "left").join(written, RUN_KEY, "left")
-               .fillna(0, ["parsed_count", "invalid_count", "assets_upserted", "change_events_written"]))
+    completed = _event(runs.filter(finished), "run.completed", run_time, F.struct("status"))
+    shard_started = _event(shards, "shard.started", F.col("dispatched_at"), F.struct("shard_id", "target_count"), F.col("shard_id"))
+    shard_done = _event(shards.filter(finished), "shard.completed", F.col("completed_at"),
+                        F.struct("shard_id", "status", "raw_artifact_uris"), F.col("shard_id"))
+    counts = {
+        "parsed_count": (scan_valid, F.count("*")),
+        "invalid_count": (scan_quarantine, F.count("*")),
+        "assets_upserted": (resolved.filter(F.col("origin") == "scan"), F.count_distinct("asset_id")),
+        "collisions": (collisions, F.count("*")),
+        "change_events_written": (changes, F.count("*")),
+    }
+    per_run = runs.select(*RUN_KEY, run_time.alias("t"))
+    for name, (rows, number) in counts.items():
+        per_run = per_run.join(rows.groupBy(*RUN_KEY).agg(number.alias(name)), RUN_KEY, "left")
+    per_run = per_run.fillna(0, list(counts))
     norm = _event(per_run, "normalize.completed", F.col("t"), F.struct("parsed_count", "invalid_count"))
-    dedup = _event(per_run, "dedup.completed", F.col("t"),
-                   F.struct("assets_upserted", F.lit(0).alias("collisions")))
+    dedup = _event(per_run, "dedup.completed", F.col("t"), F.struct("assets_upserted", "collisions"))
     chg = _event(per_run, "changes.completed", F.col("t"), F.struct("change_events_written"))
     return (started.unionByName(completed).unionByName(shard_started).unionByName(shard_done)
             .unionByName(norm).unionByName(dedup).unionByName(chg))

@@ -178,9 +178,7 @@ def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_
     services = _nested(parts["services"], F.struct(
         "protocol", "port", "states", "service_name", "product", "version",
         F.col("cpes").alias("cpe"), "first_seen", "last_seen"), "services", SERVICE_KEY, key)
-    # A document's evidence entries all name a run; feed records belong to no scan run and
-    # cite their feed batch (the UTC day they were observed) instead.
-    evidence_run = F.coalesce(F.col("run_id"), F.concat(F.lit("feed-"), F.date_format("observed_at", "yyyyMMdd")))
+    evidence_run = feed_or_run(F.col("run_id"), F.col("observed_at"))
     cited = [parts[p].select(*key, F.col("last_observation").alias("observation_id"))
              for p in ("names", "addresses", "services")]
     cited += [parts[p].select(*key, "observation_id") for p in ("labels", "os")]
@@ -214,6 +212,35 @@ def assemble_assets(parts: dict[str, DataFrame], strategy: str = "deterministic_
     )
 
 
+def feed_or_run(run_id: Column, observed_at: Column) -> Column:
+    """The run an observation cites; feed records belong to none and cite their UTC day instead."""
+    return F.coalesce(run_id, F.concat(F.lit("feed-"), F.date_format(observed_at, "yyyyMMdd")))
+
+
+def asset_contents(parts: dict[str, DataFrame]) -> DataFrame:
+    """What the merge-state tables hold, as one typed row per asset.
+
+    Every list is sorted by its fields in order, nulls first, and empty where an asset has no
+    such item. Unlike a document, ``evidence`` lists every observation behind the asset.
+    """
+    seen_at = ["first_seen", "last_seen"]
+    items = {
+        "names": F.struct("kind", "value", *seen_at, "confidence"),
+        "addresses": F.struct("ip", "mac", *seen_at, "confidence"),
+        "services": F.struct(*SERVICE_KEY, "states", "cpes", *seen_at),
+        "labels": F.struct(F.col("label_key").alias("key"), F.col("label_value").alias("value")),
+        "evidence": F.struct("observation_id", "observed_at",
+                             feed_or_run(F.col("run_id"), F.col("observed_at")).alias("run_id")),
+    }
+    out = parts["lifecycle"].select(*ASSET_KEY)
+    for name, item in items.items():
+        out = out.join(parts[name].groupBy(*ASSET_KEY).agg(F.sort_array(F.collect_list(item)).alias(name)), ASSET_KEY, "left")
+    os = parts["os"].select(*ASSET_KEY, "os_name", F.col("confidence").alias("os_confidence"))
+    return out.join(os, ASSET_KEY, "left").select(
+        *ASSET_KEY, *[F.coalesce(name, F.array()).alias(name) for name in ("names", "addresses", "services", "labels")],
+        "os_name", "os_confidence", F.coalesce("evidence", F.array()).alias("evidence"))
+
+
 def primary_keys_of_assets(resolved: DataFrame) -> DataFrame:
     """The primary key text ('mac:...', 'ip:...', 'host:...') each asset id was hashed from."""
     prefix = (F.when(F.col("key_class") == "mac_address", F.lit("mac"))

@@ -44,7 +44,7 @@ def apply_chain(inv: Inventory, store: TableStore, as_of: Column) -> dict[str, D
         "runs": store.read_current("runs"),
         "artifacts": store.read("artifacts"),
         "observations": store.read("observations"),
-        "quarantine": store.read("quarantine"),
+        "quarantine": pipeline.read_quarantine(store),
         "assets": store.read_current("assets_current"),
         "history": store.read("history"),
         "changes": store.read("changes"),

@@ -494,10 +494,12 @@ def classify_errors(spark, tables_dir):
 
 def derive_stage_events(spark, tables_dir, archive_uri: str = "runs-archive"):
     inv = _inv(spark, tables_dir)
-    hist = pipeline.history_rows(inv)
-    changes = pipeline.changes_of_history(hist)
-    return events.derive_stage_events(inv.runs, manifests.fingerprint_manifests(inv.winners, archive_uri),
-                                      inv.artifacts, inv.scan_valid, inv.scan_quarantine, inv.resolved, changes)
+    changes = pipeline.changes_of_history(pipeline.history_rows(inv))
+    dispatches = inv.table("scan_shards").withColumns({c: manifests.default_scope(F.col(c)) for c in SCOPE})
+    accepted = dispatches.join(art.rejected_shards(inv.out_of_scope), [*manifests.RUN_KEY, "shard_id"], "left_anti")
+    return events.derive_stage_events(
+        inv.runs, manifests.fingerprint_manifests(inv.winners, archive_uri), events.shard_results(accepted, inv.artifacts, inv.runs),
+        inv.scan_valid, inv.scan_quarantine, inv.resolved, run_collisions(inv), changes)
 
 
 def approx_distinct_addresses(spark, tables_dir):
@@ -556,6 +558,13 @@ def build_asset_history(spark, tables_dir):
         *SCOPE, "asset_id", "run_id", "valid_from", "valid_to", "first_seen", "last_seen", "active", "document")
 
 
+def asset_documents_as_of(spark, tables_dir, t: dt.datetime | None = None):
+    """Every asset's names, addresses, services, labels and evidence as they were known at ``t``."""
+    inv = _inv(spark, tables_dir)
+    t_value = t if t is not None else median_run_start(inv)
+    return timeline.documents_as_of(inv, _store(spark, "asset_documents_as_of"), _lit_ts(t_value))
+
+
 def _change_log(inv: Inventory, store: TableStore) -> DataFrame:
     return timeline.log_changes(timeline.build_history(inv, store), store)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netledger.functions import taxonomy as tx
 from netledger.operators import artifacts as art
 from netledger.operators import history, merge, observations
 from netledger.operators.manifests import RUN_KEY, fingerprint_manifests, upsert_runs
@@ -22,15 +23,33 @@ from netledger.sources.store import TableStore
 QUARANTINE_PARTITIONS = ["stage", "reason_code", *RUN_KEY]
 
 
-def write_quarantine(store: TableStore, rows: DataFrame) -> DataFrame:
-    return store.write_partitions(rows.select(*observations.QUARANTINE_COLUMNS), "quarantine", QUARANTINE_PARTITIONS)
+def write_quarantine(store: TableStore, rows: DataFrame, redone: DataFrame | None = None,
+                     stage: str = "normalize_validate", reason: str = tx.OBSERVATION_INVALID) -> DataFrame:
+    """Write rejected records, replacing the partitions they fall into.
+
+    ``redone`` names the runs whose rejects of that stage and reason ``rows`` lists in full.
+    Those that have none any more get an empty mark in place of what an earlier attempt left.
+    """
+    rows = rows.select(*observations.QUARANTINE_COLUMNS)
+    if redone is not None and store.exists("quarantine"):
+        rows = materialize(rows)
+        own = redone.select(F.lit(stage).alias("stage"), F.lit(reason).alias("reason_code"), *RUN_KEY)
+        left = store.read("quarantine").select(*QUARANTINE_PARTITIONS).intersect(own).subtract(rows.select(*QUARANTINE_PARTITIONS))
+        rows = rows.unionByName(materialize(left), allowMissingColumns=True)
+    store.write_partitions(rows, "quarantine", QUARANTINE_PARTITIONS)
+    return read_quarantine(store)
+
+
+def read_quarantine(store: TableStore) -> DataFrame:
+    """Stored rejects without the marks of emptied partitions."""
+    return store.read("quarantine").filter("record_json is not null")
 
 
 def register_runs_job(inv: Inventory, store: TableStore) -> DataFrame:
     """Upsert accepted runs, keep rejected manifests aside, store each manifest by run."""
     fp = fingerprint_manifests(inv.winners, store.root)
     store.write_partitions(fp, "manifests", RUN_KEY)
-    write_quarantine(store, inv.run_rejects)
+    write_quarantine(store, inv.run_rejects, inv.winners, "orchestrate", tx.MANIFEST_REJECTED)
     return store.publish(inv.runs, "runs")
 
 
@@ -58,7 +77,7 @@ def stage_artifacts_job(inv: Inventory, store: TableStore) -> DataFrame:
 def normalize_job(inv: Inventory, store: TableStore) -> DataFrame:
     """Write valid observations by run, quarantine rows by stage and run, and artifact status."""
     obs = store.write_partitions(inv.scan_valid, "observations", RUN_KEY)
-    write_quarantine(store, inv.scan_quarantine)
+    write_quarantine(store, inv.scan_quarantine, inv.winners)
     store.publish(mark_normalized(inv), "artifact_status")
     return obs
 

@@ -43,6 +43,30 @@ def build_history(inv: Inventory, store: TableStore, by_scope: bool = False) ->
     return store.publish(valid, "asset_history")
 
 
+def documents_as_of(inv: Inventory, store: TableStore, t: Column) -> DataFrame:
+    """Every asset as the inventory knew it at time ``t``: its version and its merged items.
+
+    Runs after ``t`` are left out from the start, so each asset's last version is the one that
+    held, and what arrived with the runs before it is merged once. The merge state is stored
+    and the rows are put together from it. Assets that break the asset schema have no version.
+    """
+    ordered = materialize(timeline.run_order(inv.runs).filter(F.col("run_ts") <= t))
+    held = materialize(timeline.arrivals(inv.resolved, ordered).filter("run is not null"))
+    current = timeline.asset_versions(held, ordered).filter("valid_to is null")
+    parts = store.publish_all(merge.merged_parts(held, t), "merge_state")
+    parts["lifecycle"] = store.publish(current, "versions")
+    documents = merge.export_asset_documents(merge.assemble_assets(
+        parts | {"lifecycle": parts["lifecycle"].select(*ASSET_KEY, "first_seen", "last_seen", "active")},
+        primary=merge.primary_keys_of_assets(held)))
+    broken = documents.filter(F.size(history.asset_document_errors(
+        F.col("asset_json"), F.col("asset_id"), F.col("tenant_ref"), F.col("zone_ref"))) > 0)
+    return (parts["lifecycle"].select(*ASSET_KEY, "run_id", "valid_from", "first_seen", "last_seen", "active")
+            .join(materialize(broken.select(*ASSET_KEY)), ASSET_KEY, "left_anti")
+            .join(merge.asset_contents(parts), ASSET_KEY)
+            .select(*ASSET_KEY, "run_id", "valid_from", "first_seen", "last_seen", "active", "names", "addresses", "services",
+                    "labels", "os_name", "os_confidence", "evidence"))
+
+
 def history_changes(versions: DataFrame) -> DataFrame:
     """One change event per version: what kind, the diff to the version before, and the latest
     observation the asset held. Feed records name their day in place of a run."""
@@ -50,7 +74,7 @@ def history_changes(versions: DataFrame) -> DataFrame:
     versions = versions.select("*", F.lag("document").over(before).alias("old"), F.lag("active").over(before).alias("was_active"))
     kind = (F.when(F.col("old").isNull(), "created").when(F.col("was_active") & ~F.col("active"), "deactivated")
             .when(~F.col("was_active") & F.col("active"), "reactivated").otherwise("updated"))
-    cited_run = F.coalesce("latest.run_id", F.concat(F.lit("feed-"), F.date_format("latest.observed_at", "yyyyMMdd")))
+    cited_run = merge.feed_or_run(F.col("latest.run_id"), F.col("latest.observed_at"))
     return versions.select(
         history.change_id_of(*[F.col(c) for c in (*ASSET_KEY, "run_id", "valid_from")]).alias("change_id"), *ASSET_KEY,
         "run_id", F.col("valid_from").alias("observed_at"), kind.alias("change_type"),

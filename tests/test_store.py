@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from netledger.operators import observations
 from netledger.plans import pipeline
 from netledger.plans.inventory import Inventory
 from netledger.sources.store import TableStore
@@ -35,3 +38,25 @@ def test_staging_again_after_a_half_done_write_adds_nothing(spark, data_root, tm
     for _ in range(2):
         assert pipeline.stage_artifacts_job(inv, broken).count() == pointers
         assert broken.read("raw_payloads").count() == pointers
+
+
+def test_a_retry_without_rejects_clears_the_old_ones(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    runs = spark.createDataFrame([("t", "z", "run-1"), ("t", "z", "run-2")], "tenant_ref string, zone_ref string, run_id string")
+
+    def rejects(*ids, stage="normalize_validate"):
+        rows = runs.filter(runs.run_id.isin(*ids)).withColumn("shard_id", F.lit(None).cast("string"))
+        return observations.quarantine_rows(rows, stage, "OBSERVATION_SCHEMA_VALIDATION_FAILED", F.array(F.lit("/x")),
+                                            F.lit(None).cast("string"), F.struct("run_id"), F.col("run_id"))
+
+    def stored():
+        return sorted((r["stage"], r["run_id"]) for r in pipeline.read_quarantine(store).collect())
+
+    pipeline.write_quarantine(store, rejects("run-1", stage="other"))
+    pipeline.write_quarantine(store, rejects("run-1", "run-2"), runs)
+    assert stored() == [("normalize_validate", "run-1"), ("normalize_validate", "run-2"), ("other", "run-1")]
+    for _ in range(2):
+        pipeline.write_quarantine(store, rejects("none"), runs.filter("run_id = 'run-1'"))
+        assert stored() == [("normalize_validate", "run-2"), ("other", "run-1")]
+    pipeline.write_quarantine(store, rejects("run-1"), runs)
+    assert stored() == [("normalize_validate", "run-1"), ("other", "run-1")]

@@ -81,6 +81,27 @@ def test_every_version_equals_the_merge_of_what_was_held(spark, history):
         assert {r["asset_id"]: r["document"] for r in valid.collect()} == expected and expected
 
 
+def test_contents_at_a_time_equal_the_documents_of_that_time(spark, small_dir, history):
+    inv, _, versions = history
+    moment = jobs.median_run_start(inv)
+    t = F.lit(moment.replace(tzinfo=dt.timezone.utc))
+    then = versions.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+    expected = {(r["tenant_ref"], r["zone_ref"], r["asset_id"]): r for r in then.collect()}
+    found = jobs.asset_documents_as_of(spark, small_dir, moment).collect()
+    assert len(found) == len(expected) > 100
+    for row in found:
+        version = expected[tuple(row)[:3]]
+        document = json.loads(version["document"])
+        assert all(row[c] == version[c] for c in ("run_id", "valid_from", "first_seen", "last_seen", "active"))
+        assert [n["value"] for n in row["names"]] == [n["value"] for n in document["identity"]["names"]]
+        assert [(a["ip"], a["mac"]) for a in row["addresses"]] == [(a["ip"], a.get("mac")) for a in document["identity"]["addresses"]]
+        assert [(s["port"], s["states"]) for s in row["services"]] == [(s["port"], s["states"]) for s in document["services"]]
+        assert {x["key"]: x["value"] for x in row["labels"]} == document["labels"]
+        assert row["os_name"] == document["attributes"].get("os", {}).get("name")
+        assert {(e["run_id"], e["observation_id"]) for e in document["evidence"]} <= {
+            (e["run_id"], e["observation_id"]) for e in row["evidence"]}
+
+
 def test_diffs_lead_from_each_document_to_the_next(history):
     _, store, versions = history
     rows = versions.orderBy("tenant_ref", "zone_ref", "asset_id", "version_no").collect()
