@@ -2,7 +2,7 @@
 
 A text is the average of the embeddings of its hashed byte 3- and 4-grams, and a linear
 softmax turns it into language probabilities. The model is fitted by stochastic gradient
-descent in numpy on a bounded sample of labelled excerpts. As the average and the softmax's
+descent in numpy on a bounded number of labelled texts, of which tasks count the subwords. As the average and the softmax's
 input are both linear, prediction needs only one score per language and bucket; it reads
 whole texts in chunks.
 """
@@ -22,7 +22,7 @@ from netledger.llm.utf8 import CHUNK_BYTES, text_bytes
 BUCKETS = 1 << 15
 DIMENSIONS = 8
 SAMPLE_PER_LANGUAGE = 1000
-EXCERPT_CHARS = 800
+LONGEST_STEP = 40.0
 UNDETERMINED = "und"
 
 
@@ -52,39 +52,64 @@ class LanguageModel:
     accepted: float
 
 
-def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """At most ``per_language`` (lang, excerpt) pairs of each language, chosen by hash of doc_id.
+def subword_counts(text: str = "text") -> Column:
+    """How often each bucket occurs in a whole text; at most ``BUCKETS`` entries, however long it is."""
 
-    An excerpt starts at a hashed place in its text. Only this training sample is cut. Each
-    language's number of documents tells which hashes may be among its first ones, so that about twice
+    @F.arrow_udf("buckets array<int>, counts array<long>")
+    def count(column: pa.Array) -> pa.Array:
+        data, bounds = text_bytes(column)
+        found = []
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            total = np.zeros(BUCKETS, np.int64)
+            for low in range(first, last - 3, CHUNK_BYTES):
+                for grams in subwords(data[low:min(low + CHUNK_BYTES, last - 3) + 3]):
+                    total += np.bincount(grams, minlength=BUCKETS)
+            held = np.flatnonzero(total)
+            found.append({"buckets": held, "counts": total[held]})
+        return pa.array(found, pa.struct([("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))]))
+
+    return count(text)
+
+
+Sample = list[tuple[str, np.ndarray, np.ndarray]]
+
+
+def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Sample:
+    """At most ``per_language`` texts of each language, chosen by hash of doc_id, as its name,
+    subword buckets and their counts.
+
+    Each language's number of documents tells which hashes may be among its first ones, so that about twice
     the sample is ranked, however many rows and tasks there are.
     """
     spread = F.xxhash64("doc_id", F.lit(3))
     share = F.pmod(spread, F.lit(1 << 40)) / F.lit(1 << 40)
-    first = Window.partitionBy("lang").orderBy(share, "doc_id")
-    start = F.pmod(spread, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    first = Window.partitionBy("lang").orderBy("share", "doc_id", "text_hash")
     usable = docs.where("lang is not null and length(text) > 3")
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))  # the model has a column for each, too
-    return [(row["lang"], row["excerpt"]) for row in
-            usable.join(F.broadcast(sizes), "lang").where(share * F.col("ids") <= 2 * per_language + 100)
-            .select("lang", "doc_id", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+    near = usable.join(F.broadcast(sizes), "lang").where(share * F.col("ids") <= 2 * per_language + 100)
+    rows = (near.select("lang", "doc_id", share.alias("share"), F.xxhash64("text").alias("text_hash"), subword_counts().alias("s"))
             .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
-            .orderBy("lang", "place").collect()]
+            .select("lang", "place", "s.*").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")]))
+    return [(lang.as_py(), buckets.values.to_numpy(), counts.values.to_numpy())
+            for lang, buckets, counts in zip(rows["lang"], rows["buckets"], rows["counts"], strict=True)]
 
 
-def fit_language_model(sample: list[tuple[str, str]], epochs: int = 4, rate: float = 3.0,
+def fit_language_model(sample: Sample, epochs: int = 4, rate: float = 3.0,
                        seed: int = 5) -> LanguageModel:
     """Fit embeddings and softmax by SGD; a tenth of the sample calibrates the scores.
 
     The scale is the one that makes the held-back tenth most likely. Texts whose score lies
     under that of 99.9 % of the correctly labelled ones there are to be rejected.
     """
-    languages = sorted({lang for lang, _ in sample})
+    languages = sorted({lang for lang, _, _ in sample})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
     rng = np.random.default_rng(seed)
-    grams = [np.concatenate(subwords(np.frombuffer(text.encode(), np.uint8))) for _, text in sample]
-    labels = np.array([languages.index(lang) for lang, _ in sample])
+    grams = [buckets for _, buckets, _ in sample]
+    shares = [counts / max(counts.sum(), 1) for _, _, counts in sample]
+    # Steps grow with the root of a text's length, up to that of a page.
+    reach = np.minimum(np.sqrt([counts.sum() for _, _, counts in sample]), LONGEST_STEP)
+    labels = np.array([languages.index(lang) for lang, _, _ in sample])
     usable = np.flatnonzero([len(g) > 0 for g in grams])
     order = rng.permutation(usable)
     held, train = order[:len(order) // 10], order[len(order) // 10:]
@@ -92,11 +117,11 @@ def fit_language_model(sample: list[tuple[str, str]], epochs: int = 4, rate: flo
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages)))
     bias = np.zeros(len(languages))
 
-    def averages(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids = np.concatenate([grams[row] for row in rows])
+    def averages(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        ids, weight = np.concatenate([grams[row] for row in rows]), np.concatenate([shares[row] for row in rows])[:, None]
         sizes = np.array([len(grams[row]) for row in rows])
         starts = np.r_[0, np.cumsum(sizes)[:-1]]
-        return ids, sizes, np.add.reduceat(embed[ids], starts) / sizes[:, None]
+        return ids, weight, sizes, np.add.reduceat(embed[ids] * weight, starts)
 
     def softmax(x: np.ndarray) -> np.ndarray:
         e = np.exp(x - x.max(1, keepdims=True))
@@ -107,17 +132,17 @@ def fit_language_model(sample: list[tuple[str, str]], epochs: int = 4, rate: flo
         step = rate * (1 - epoch / epochs)
         for low in range(0, len(train), 32):
             rows = train[low:low + 32]
-            ids, sizes, mean = averages(rows)
+            ids, weight, sizes, mean = averages(rows)
             error = softmax(mean @ weights + bias)
             error[np.arange(len(rows)), labels[rows]] -= 1
             error /= len(rows)
             pull = error @ weights.T
             weights -= step * mean.T @ error
             bias -= step * error.sum(0)
-            np.add.at(embed, ids, -step * np.repeat(pull / np.sqrt(sizes)[:, None], sizes, axis=0))
+            np.add.at(embed, ids, -step * weight * np.repeat(pull * reach[rows, None], sizes, axis=0))
     scale, accepted = 1.0, 0.0
     if len(held):
-        logits = averages(held)[2] @ weights + bias
+        logits = averages(held)[3] @ weights + bias
         true = (np.arange(len(held)), labels[held])
         scale = float(min((0.25, 0.5, 1.0, 2.0, 4.0),
                           key=lambda s: -np.log(softmax(s * logits)[true] + 1e-12).sum()))

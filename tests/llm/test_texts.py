@@ -111,6 +111,19 @@ def test_language_is_right_on_held_out_documents(spark, small_dir, odd_docs):
     assert [row[0] for row in nothing] == ["und"]
 
 
+def test_whole_texts_teach_their_language(spark):
+    texts = ["abcdefghij " * (language.CHUNK_BYTES // 5), "xyz", "Ünïcode 日本語", "0" * 50]
+    rows = [(i, text, "one") for i, text in enumerate(texts)] + [(9, "same id", "many")] * 50
+    sample = language.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 5)
+    assert [lang for lang, _, _ in sample] == ["many"] * 5 + ["one"] * 3
+    expected = []
+    for text in (texts[0], texts[2], texts[3]):
+        grams = np.concatenate(language.subwords(np.frombuffer(text.encode(), np.uint8)))
+        expected.append(sorted(zip(*[x.tolist() for x in np.unique(grams, return_counts=True)], strict=True)))
+    found = [sorted(zip(buckets.tolist(), counts.tolist(), strict=True)) for lang, buckets, counts in sample if lang == "one"]
+    assert sorted(found) == sorted(expected)
+
+
 def test_unlabelled_documents_with_letters_stay(spark, odd_docs):
     docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, docs, "")
@@ -124,6 +137,9 @@ def test_quality_is_right_on_held_out_documents(spark, small_dir, odd_docs):
     found = jobs.document_quality(spark, small_dir).where("held_out").join(labels, "doc_id")
     assert found.where("predicted = quality").count() >= 0.95 * found.count() > 20
     assert all(0 <= row["score"] <= 1 for row in quality.score_quality(odd_docs, labels).collect())
+    few = spark.createDataFrame([(1, "Good text."), (2, "BAD!!! bad")] * 30, "doc_id long, text string")
+    marks = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert {(r["doc_id"], r["predicted"]) for r in quality.score_quality(few, marks).collect()} == {(1, 1), (2, 0)}
     assert quality.score_quality(odd_docs, labels.limit(0)).where("score between 0 and 1").count() == len(ODD) + 2
 
 
