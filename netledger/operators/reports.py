@@ -230,6 +230,79 @@ def stale_assets(lifecycle: DataFrame, addresses: DataFrame) -> DataFrame:
                      .select(*ASSET_KEY, "last_seen", "days_since_seen", "last_ip"))
 
 
+def inventory_trend(snapshots: DataFrame, days: int = FRESHNESS_DAYS) -> DataFrame:
+    """Per scope and day, the assets known, active and stale (unseen for over ``days``) at its end.
+
+    An asset's last version of a day holds until the day of its next one. Each version only
+    adds to and takes from the counts on the days where they change, so the work grows with
+    the versions, not with assets times days; the daily sums are then carried forward.
+    """
+    day = F.to_date("valid_from")
+    latest = (snapshots.groupBy(*ASSET_KEY, day.alias("day"))
+              .agg(F.max_by(F.struct("active", "last_seen"), F.struct("valid_from", "run_id", "snapshot_id")).alias("v")))
+    own = Window.partitionBy(*ASSET_KEY).orderBy("day")
+    held = latest.select(*SCOPE, "day", "v.*", F.lead("day").over(own).alias("until"), F.lag("day").over(own).isNull().alias("new"))
+    stale_from = F.greatest("day", F.to_date(F.col("last_seen") + F.make_dt_interval(F.lit(days)) + F.expr("interval 1 microsecond")))
+    held = held.withColumn("stale_from", F.when(F.col("last_seen").isNotNull(), stale_from))
+
+    def change(at: str, assets: Column, active: Column, stale: Column) -> Column:
+        return F.struct(F.col(at).alias("day"), assets.alias("assets"), active.alias("active"), stale.alias("stale"))
+
+    none, active = F.lit(0), F.coalesce(F.col("active").cast("int"), F.lit(0))
+    goes_stale = (F.col("stale_from").isNotNull() & (F.col("until").isNull() | (F.col("stale_from") < F.col("until")))).cast("int")
+    changes = held.select(*SCOPE, F.explode(F.array(
+        change("day", F.col("new").cast("int"), active, none), change("until", none, -active, -goes_stale),
+        change("stale_from", none, none, goes_stale))).alias("c")).select(*SCOPE, "c.*").filter("day is not null")
+    daily = changes.groupBy(*SCOPE, "day").agg(*[F.sum(c).alias(c) for c in ("assets", "active", "stale")])
+    last = snapshots.agg(F.max(day).alias("last"))  # one row
+    calendar = (snapshots.groupBy(*SCOPE).agg(F.min(day).alias("first")).join(F.broadcast(last))
+                .select(*SCOPE, F.explode(F.sequence("first", "last")).alias("day")))
+    so_far = Window.partitionBy(*SCOPE).orderBy("day")
+    return calendar.join(daily, [*SCOPE, "day"], "left").select(
+        *SCOPE, "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("assets", "active", "stale")])
+
+
+# Reference SQL (DuckDB dialect) stating what inventory_trend returns, day by day.
+INVENTORY_TREND_SQL = """
+WITH days AS (
+  SELECT tenant_ref, zone_ref, CAST(unnest(generate_series(
+    CAST(CAST(min(valid_from) AS DATE) AS TIMESTAMP),
+    (SELECT CAST(CAST(max(valid_from) AS DATE) AS TIMESTAMP) FROM asset_snapshots), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM asset_snapshots GROUP BY tenant_ref, zone_ref
+),
+ends AS (SELECT *, CAST(day AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS day_end FROM days),
+standing AS (
+  SELECT d.tenant_ref, d.zone_ref, d.day, d.day_end, s.active, s.last_seen,
+    row_number() OVER (PARTITION BY d.tenant_ref, d.zone_ref, d.day, s.asset_id
+                       ORDER BY s.valid_from DESC, s.run_id DESC, s.snapshot_id DESC) AS newest
+  FROM ends d JOIN asset_snapshots s
+    ON s.tenant_ref = d.tenant_ref AND s.zone_ref = d.zone_ref AND s.valid_from <= d.day_end
+)
+SELECT tenant_ref, zone_ref, day, count(*) AS assets, count(*) FILTER (WHERE active) AS active,
+  count(*) FILTER (WHERE last_seen < day_end - INTERVAL 30 DAY) AS stale
+FROM standing WHERE newest = 1 GROUP BY tenant_ref, zone_ref, day
+"""
+
+
+def reconcile_cmdb(resolved: DataFrame) -> DataFrame:
+    """Per asset, what the configuration database says of its addresses and what scans found.
+
+    Each side is judged by its latest observation. Assets known from other feeds only are left out.
+    """
+    ips = F.array_sort(F.array_distinct(F.filter(F.transform("addresses", lambda a: a["ip"]), lambda ip: ip.isNotNull())))
+    latest = F.struct("observed_at", "observation_id", ips.alias("ips"))
+    sides = resolved.groupBy(*ASSET_KEY).agg(F.max(F.when(F.col("source_kind") == "cmdb", latest)).alias("cmdb"),
+                                             F.max(F.when(F.col("origin") == "scan", latest)).alias("scan"))
+    none = F.array().cast("array<string>")
+    listed, found = F.coalesce("cmdb.ips", none), F.coalesce("scan.ips", none)
+    status = (F.when(F.col("cmdb").isNull(), "unregistered").when(F.col("scan").isNull(), "unseen")
+              .when(listed == found, "agrees").otherwise("differs"))
+    return sides.filter("cmdb is not null or scan is not null").select(
+        *ASSET_KEY, status.alias("status"), F.array_except(listed, found).alias("cmdb_only"),
+        F.array_except(found, listed).alias("scan_only"), F.col("cmdb.observed_at").alias("cmdb_seen"),
+        F.col("scan.observed_at").alias("scan_seen"))
+
+
 def address_moves(observations: DataFrame) -> DataFrame:
     """Hardware addresses seen with more than one IP in a scope, per (mac, ip) pair."""
     a = (observations.select(*SCOPE, "observed_at", F.explode("addresses").alias("a"))

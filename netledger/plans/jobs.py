@@ -330,6 +330,12 @@ def feed_only_assets(spark, tables_dir, as_of=None):
     return reports.feed_only_assets(inv.resolved_as_of(_as_of(inv, as_of)))
 
 
+def reconcile_cmdb(spark, tables_dir, as_of=None):
+    """Devices missing from the configuration database or from the network, and differing addresses."""
+    inv = _inv(spark, tables_dir)
+    return reports.reconcile_cmdb(inv.resolved_as_of(_as_of(inv, as_of)))
+
+
 def inventory_totals(spark, tables_dir, as_of=None):
     inv, a, parts = _merged(spark, tables_dir, as_of)
     return reports.inventory_totals(parts["lifecycle"])
@@ -416,6 +422,11 @@ def trace_evidence(spark, tables_dir):
     return history.trace_evidence(inv.table("asset_snapshots"), inv.runs)
 
 
+def inventory_trend(spark, tables_dir):
+    """Assets known, active and stale at the end of every day."""
+    return reports.inventory_trend(_inv(spark, tables_dir).table("asset_snapshots"))
+
+
 def changes_over_time(spark, tables_dir):
     return reports.changes_over_time(history.compute_asset_changes(_inv(spark, tables_dir).versions))
 
@@ -579,6 +590,11 @@ def resolve_runs_in_order(spark, tables_dir):
     return timeline.resolve_in_order(_inv(spark, tables_dir), _store(spark, "resolve_runs_in_order"))
 
 
+def find_split_assets(spark, tables_dir):
+    """Devices that were seen under different keys and so have several hashed ids."""
+    return timeline.split_assets(_inv(spark, tables_dir), _store(spark, "find_split_assets"))
+
+
 def trace_records_to_source(spark, tables_dir, as_of=None):
     """The scanner file or feed row behind every asset, change event and rejected record."""
     inv = _inv(spark, tables_dir)

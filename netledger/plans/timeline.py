@@ -138,14 +138,24 @@ def resolve_in_order(inv: Inventory, store: TableStore) -> DataFrame:
                   .join(owned.drop("wave"), [*SCOPE, "key_class", "key_value", "asset_id"], "left_anti"))
         store.write_partitions(gained, "asset_keys", ["wave"])
         owned = store.read("asset_keys").filter(F.col("wave") <= wave)
-    if not store.exists("resolutions"):
-        return match_wave(arrived, owned).drop("keys", "wave")
+    if not store.exists("resolutions"):  # there was no wave
+        store.write_partitions(match_wave(arrived, owned), "resolutions", ["wave"])
     resolved = store.read("resolutions")
     write_quarantine(store, observations.quarantine_rows(
         resolved.filter("outcome = 'collision'").withColumn("shard_id", F.lit(None).cast("string")), "entity_resolve_merge",
         "DEDUP_COLLISION", F.array(F.concat(F.lit("/resolution/"), "matched_class", F.lit(":collision"))),
         F.lit(None).cast("string"), F.struct("observation_id", "matched_class", "keys"), F.col("observation_id")))
-    return resolved.drop("keys", "wave")
+    return resolved.drop("keys", "wave", "hashed_id")
+
+
+def split_assets(inv: Inventory, store: TableStore) -> DataFrame:
+    """Devices that their hashed ids count as several assets, as they were seen under different
+    keys, with the classes of keys that showed them to be one."""
+    resolve_in_order(inv, store)
+    return (store.read("resolutions").filter("asset_id is not null").groupBy(*ASSET_KEY)
+            .agg(F.sort_array(F.collect_set("hashed_id")).alias("hashed_ids"),
+                 F.sort_array(F.collect_set("matched_class")).alias("joined_by"), F.count("*").alias("observations"))
+            .filter(F.size("hashed_ids") > 1))
 
 
 def match_wave(arrived: DataFrame, owned: DataFrame) -> DataFrame:
@@ -165,7 +175,7 @@ def match_wave(arrived: DataFrame, owned: DataFrame) -> DataFrame:
             .withColumn("outcome", outcome)
             .select(*SCOPE, "run_id", "observation_id", "outcome", F.col("best.key_class").alias("matched_class"),
                     F.when(F.col("outcome") == "new", F.col("hashed_id")).when(F.col("outcome") == "matched", F.col("best.low"))
-                    .alias("asset_id"), "keys", "wave"))
+                    .alias("asset_id"), "keys", "wave", "hashed_id"))
 
 
 def trace_to_source(inv: Inventory, changes: DataFrame, as_of: Column) -> DataFrame:

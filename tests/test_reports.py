@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from compare import assert_same_rows
 from netledger.operators import reports
 from netledger.operators.observations import SERVICE_TYPE
+from netledger.plans import jobs
 
 T1, T2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
 
@@ -45,3 +47,22 @@ def test_inventory_totals_levels(spark):
         (1, "t1", None): (3, 2, 1), (1, "t2", None): (1, 1, 0),
         (0, None, None): (4, 3, 1),
     }
+
+
+def test_trend_equals_a_count_at_each_days_end(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        assert assert_same_rows(jobs.inventory_trend(spark, tables), reports.INVENTORY_TREND_SQL, tables) > 20
+
+
+def test_configuration_database_against_scans(spark):
+    rows = [("both", "cmdb", "feed", "c1", T1, ["10.0.0.1", "10.0.0.2"]), ("both", "cmdb", "feed", "c2", T2, ["10.0.0.3", "10.0.0.1"]),
+            ("both", "network_scanner", "scan", "s1", T1, ["10.0.0.1", "10.0.0.1", None]),
+            ("same", "cmdb", "feed", "c3", T1, ["b", "a"]), ("same", "network_scanner", "scan", "s2", T2, ["a", "b", "a"]),
+            ("listed", "cmdb", "feed", "c4", T1, ["a"]), ("found", "network_scanner", "scan", "s3", T1, ["a"]),
+            ("cloud", "cloud_api", "feed", "x", T1, ["a"])]
+    seen = spark.createDataFrame([("t", "z", *r[:5], [(ip, None) for ip in r[5]]) for r in rows],
+                                 "tenant_ref string, zone_ref string, asset_id string, source_kind string, origin string, "
+                                 "observation_id string, observed_at timestamp, addresses array<struct<ip:string,mac:string>>")
+    found = {r["asset_id"]: tuple(r)[3:] for r in reports.reconcile_cmdb(seen.unionByName(seen)).collect()}
+    assert found == {"both": ("differs", ["10.0.0.3"], [], T2, T1), "same": ("agrees", [], [], T1, T2),
+                     "listed": ("unseen", ["a"], [], T1, None), "found": ("unregistered", [], ["a"], None, T1)}

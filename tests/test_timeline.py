@@ -144,6 +144,10 @@ def test_runs_match_what_earlier_runs_left(spark):
     ids = {r["observation_id"]: r["asset_id"] for r in seen.collect()}
     rows = {r["observation_id"]: tuple(r)[4:] + (r["run_id"],)
             for r in plans.resolve_in_order(inv, TableStore(spark, new_store_path(spark, "waves"))).collect()}
+    split = [tuple(r)[2:] for r in plans.split_assets(inv, TableStore(spark, new_store_path(spark, "split"))).collect()]
+    assert split == [(ids["a1"], sorted({ids["a1"], ids["new-mac"], ids["late"]}), ["ip_address", "mac_address"], 4)]
+    empty = SimpleNamespace(runs=inv.runs, resolved=seen.limit(0))
+    assert plans.split_assets(empty, TableStore(spark, new_store_path(spark, "split"))).count() == 0
     assert rows == {
         "a1": ("new", None, ids["a1"], "r1"), "a2": ("new", None, ids["a2"], "r1"),
         "new-mac": ("matched", "ip_address", ids["a1"], "r2"), "by-name": ("collision", "hostname", None, "r2"),
