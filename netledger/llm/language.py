@@ -55,7 +55,7 @@ class LanguageModel:
 def subword_counts(text: str = "text") -> Column:
     """How often each bucket occurs in a whole text; at most ``BUCKETS`` entries, however long it is."""
 
-    @F.arrow_udf("buckets array<int>, counts array<long>")
+    @F.arrow_udf("buckets array<short>, counts array<int>")
     def count(column: pa.Array) -> pa.Array:
         data, bounds = text_bytes(column)
         found = []
@@ -65,8 +65,8 @@ def subword_counts(text: str = "text") -> Column:
                 for grams in subwords(data[low:min(low + CHUNK_BYTES, last - 3) + 3]):
                     total += np.bincount(grams, minlength=BUCKETS)
             held = np.flatnonzero(total)
-            found.append({"buckets": held, "counts": total[held]})
-        return pa.array(found, pa.struct([("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))]))
+            found.append({"buckets": held.astype(np.int16), "counts": total[held].astype(np.int32)})
+        return pa.array(found, pa.struct([("buckets", pa.list_(pa.int16())), ("counts", pa.list_(pa.int32()))]))
 
     return count(text)
 
@@ -89,9 +89,10 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     near = usable.join(F.broadcast(sizes), "lang").where(share * F.col("ids") <= 2 * per_language + 100)
     rows = (near.select("lang", "doc_id", share.alias("share"), F.xxhash64("text").alias("text_hash"), subword_counts().alias("s"))
             .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
-            .select("lang", "place", "s.*").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")]))
-    return [(lang.as_py(), buckets.values.to_numpy(), counts.values.to_numpy())
-            for lang, buckets, counts in zip(rows["lang"], rows["buckets"], rows["counts"], strict=True)]
+            .select("lang", "place", "s.*").toArrow())
+    # Sorted by reference: the arrays stay where they arrived.
+    order = sorted(range(len(rows)), key=list(zip(rows["lang"].to_pylist(), rows["place"].to_pylist(), strict=True)).__getitem__)
+    return [(rows["lang"][i].as_py(), rows["buckets"][i].values.to_numpy(), rows["counts"][i].values.to_numpy()) for i in order]
 
 
 def fit_language_model(sample: Sample, epochs: int = 4, rate: float = 3.0,
@@ -106,7 +107,7 @@ def fit_language_model(sample: Sample, epochs: int = 4, rate: float = 3.0,
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
     rng = np.random.default_rng(seed)
     grams = [buckets for _, buckets, _ in sample]
-    shares = [counts / max(counts.sum(), 1) for _, _, counts in sample]
+    shares = [(counts / max(counts.sum(), 1)).astype(np.float32) for _, _, counts in sample]
     # Steps grow with the root of a text's length, up to that of a page.
     reach = np.minimum(np.sqrt([counts.sum() for _, _, counts in sample]), LONGEST_STEP)
     labels = np.array([languages.index(lang) for lang, _, _ in sample])
