@@ -60,3 +60,13 @@ def test_a_retry_without_rejects_clears_the_old_ones(spark, tmp_path):
         assert stored() == [("normalize_validate", "run-2"), ("other", "run-1")]
     pipeline.write_quarantine(store, rejects("run-1"), runs)
     assert stored() == [("normalize_validate", "run-1"), ("other", "run-1")]
+
+
+def test_folders_grow_with_writes_and_not_with_runs(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    runs = spark.range(40).select(F.col("id").cast("string").alias("run_id"), F.lit(None).cast("string").alias("shard_id"), F.lit(1).alias("n"))
+    before = store.write_partitions(runs, "log", ["run_id", "shard_id"])
+    store.write_partitions(runs.filter("run_id < 3").withColumn("n", F.lit(2)), "log", ["run_id", "shard_id"])
+    assert len([p for p in (tmp_path / "log").rglob("*") if p.is_dir()]) == 2
+    assert sorted((int(r["run_id"]), r["n"]) for r in store.read("log").collect()) == [(i, 2 if i < 3 else 1) for i in range(40)]
+    assert before.filter("n = 1").count() == 40
