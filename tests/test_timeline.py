@@ -15,7 +15,7 @@ from netledger.operators import identity, merge, timeline
 from netledger.operators.document_diff import apply_changes, document_diff
 from netledger.plans import jobs, timeline as plans
 from netledger.plans.inventory import Inventory
-from netledger.session import materialize, new_store_path
+from netledger.session import Scratch, materialize, new_store_path
 from netledger.sources.store import TableStore
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -155,6 +155,31 @@ def test_runs_match_what_earlier_runs_left(spark):
         "late": ("matched", "ip_address", ids["a1"], None)}
 
 
+def test_matching_many_runs_takes_few_passes(spark, monkeypatch):
+    written = []
+    write = Scratch.write
+    monkeypatch.setattr(Scratch, "write", lambda self, name, df: written.append(name) or write(self, name, df))
+    # Made-up devices keep their address while their names change; a shared name meets several of them.
+    rows = [("t", "z", wave, [("ip_address", f"10.0.0.{device}"), ("hostname", f"h{device}-{wave}" if wave % 3 else "shared")],
+             f"{device}-{wave}") for wave in range(1, 41) for device in range(3)]
+    rows.append(("t", "z", 41, [("hostname", "shared")], "last"))
+    key = "array<struct<key_class:string,key_value:string>>"
+    seen = spark.createDataFrame(rows, f"tenant_ref string, zone_ref string, wave int, keys {key}, hashed_id string")
+    found = {r["hashed_id"]: (r["outcome"], r["matched_class"], r["asset_id"]) for r in plans.match_waves(seen).collect()}
+    owners = {}  # one wave after the other
+    for wave in range(1, 42):
+        gained = []
+        for *_, own, keys, hashed in [r for r in rows if r[2] == wave]:
+            hits = [(c, set().union(*(owners.get(k, set()) for k in keys if k[0] == c))) for c in ("mac_address", "ip_address", "hostname")]
+            kind, assets = next(((c, a) for c, a in hits if a), (None, {hashed}))
+            asset = min(assets) if len(assets) == 1 else None
+            assert found[hashed] == ("new" if kind is None else "matched" if asset else "collision", kind, asset)
+            gained += [(k, asset) for k in keys if asset]
+        for k, asset in gained:
+            owners.setdefault(k, set()).add(asset)
+    assert found["last"][0] == "collision" and len([n for n in written if n.startswith("pass")]) < 10
+
+
 def test_records_trace_to_the_bytes_they_came_from(spark, small_dir):
     rows = jobs.trace_records_to_source(spark, small_dir).collect()
     inv = Inventory(spark, small_dir)
