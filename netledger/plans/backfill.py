@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,25 +64,27 @@ def comparable(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def compare_rows(name: str, first: DataFrame, second: DataFrame) -> DataFrame:
+    """Row counts of a table's two states, and how many rows one has and the other has not."""
+    first = comparable(first)
+    second = comparable(second).select(*first.columns)
+    both = (first.withColumns({"_first": F.lit(1), "_second": F.lit(0)})
+            .unionByName(second.withColumns({"_first": F.lit(0), "_second": F.lit(1)})))
+    counts = both.groupBy(*first.columns).agg(F.sum("_first").alias("_first"), F.sum("_second").alias("_second"))
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in [
+        (F.col("_first"), "rows_first"), (F.col("_second"), "rows_second"), (F.abs(F.col("_first") - F.col("_second")), "differing")]]
+        ).select(F.lit(name).alias("table_name"), "*")
+
+
 def replay_run_idempotence(inv: Inventory, store: TableStore, as_of: Column) -> DataFrame:
-    """Apply every run twice into one store and report rows that differ between the two results."""
+    """Apply every run twice into one store and report rows that differ between the two results.
+
+    The store never changes written files, so the tables of the first application can still be
+    read after the second.
+    """
     first = apply_chain(inv, store, as_of)
-    copies = {}
-    for name, df in first.items():
-        path = store.path(f"_first_application/{name}")
-        comparable(df).write.mode("errorifexists").parquet(path)
-        copies[name] = store.spark.read.parquet(path)
     second = apply_chain(Inventory(inv.spark, inv.tables_dir), store, as_of)  # nothing reused
-    rows = []
-    for name in first:
-        a, b = copies[name], comparable(second[name]).select(*copies[name].columns)
-        rows.append(store.spark.createDataFrame(
-            [(name, a.count(), b.count(), a.exceptAll(b).count() + b.exceptAll(a).count())],
-            "table_name string, rows_first bigint, rows_second bigint, differing bigint"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, [compare_rows(name, first[name], second[name]) for name in first])
 
 
 def rebuild_late_history(inv: Inventory) -> DataFrame:

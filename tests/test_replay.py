@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from netledger.plans.backfill import compare_rows
 from netledger.plans.replay import audit_observations
 
 AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -29,3 +30,11 @@ def test_audit_of_stored_observations(spark):
                      *[("mixed", f"o{i}", "altered") for i in range(1, 5)]}
     assert audit_observations(replayed, replayed.orderBy(F.desc("observation_id"))).count() == 0
     assert audit_observations(replayed, replayed.unionByName(replayed)).count() == 0
+
+
+def test_tables_are_compared_as_multisets(spark):
+    schema = "a string, m map<string,int>"
+    first = spark.createDataFrame([("x", {"k": 1, "l": 2}), ("x", {"k": 1, "l": 2}), (None, None)], schema)
+    second = spark.createDataFrame([("x", {"l": 2, "k": 1}), (None, None), (None, None), ("y", None)], schema)
+    assert [tuple(r) for r in compare_rows("t", first, second).collect()] == [("t", 3, 4, 3)]
+    assert [tuple(r) for r in compare_rows("t", first.limit(0), second.limit(0)).collect()] == [("t", 0, 0, 0)]
