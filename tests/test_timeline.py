@@ -59,6 +59,24 @@ def test_assets_end_at_the_first_run_after_thirty_silent_days(spark):
     assert [v["valid_to"] for v in versions] == [v["valid_from"] for v in versions[1:]] + [None]
 
 
+def test_documents_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    ordered = timeline.run_order(runs_at(spark, **{f"r{i}": i for i in range(7)}))
+    seen = sightings(spark, *[(f"o{i}", f"r{i}", i, f"10.0.0.{i % 2}", "aa:aa:aa:aa:aa:aa", f"h{i // 3}") for i in range(7)])
+    arrived = timeline.arrivals(seen, ordered)
+    versions = timeline.asset_versions(arrived, ordered)
+
+    def documents(size):
+        monkeypatch.setattr(timeline, "VERSIONS_PER_BLOCK", size)
+        parts = timeline.version_parts(timeline.with_versions(arrived, versions))
+        states = parts["names"].filter("value = 'h0'").count()
+        rows = timeline.version_documents(timeline.with_versions(arrived, versions), versions).orderBy("version_no").collect()
+        return states, [r["document"] for r in rows]
+
+    (few, whole), (more, split) = documents(64), documents(2)
+    assert whole == split and len(set(whole)) == 7
+    assert (few, more) == (3, 5)  # one row per state and block, not per version
+
+
 @pytest.fixture(scope="module")
 def history(spark, small_dir):
     inv = Inventory(spark, small_dir)
