@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from netledger.operators import scan_xml
+from netledger.operators import artifacts, scan_xml
 
 # Made-up scanner output for the test; addresses come from documentation ranges.
 TWO_HOSTS = """<?xml version="1.0"?>
@@ -105,3 +105,12 @@ def test_marks_that_never_close_cost_no_more_than_their_length(spark):
     started = time.monotonic()
     found = {r["artifact_id"]: r["readable"] for r in scan_xml.parse_hosts(table).collect()}
     assert found == {"0": False, "1": False, "2": False, "3": True} and time.monotonic() - started < 60
+
+
+def test_files_are_dealt_evenly_before_parsing(spark):
+    """Pointer rows that lie together in one partition do not send all files to one task."""
+    rows = spark.range(2000).select(F.col("id").alias("artifact_seq"), F.lit(b"<nmaprun/>").alias("content"))
+    pointers = rows.select("artifact_seq").coalesce(1)
+    joined = artifacts.with_content(pointers, rows, tasks=16)
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 16 and max(sizes) < 250
