@@ -74,3 +74,9 @@ def test_nulls_are_found_at_any_depth(spark):
     ]
     errors = _errors(spark, bodies)
     assert [len(e) for e in errors] == [1, 1, 1, 1, 0, 0], errors
+
+
+def test_each_record_is_written_out_as_text_only_to_look_for_deep_nulls(spark, capsys):
+    """Field names come from the parsed body; writing every object as text again doubled the work."""
+    feeds.check_json_records(spark.createDataFrame([(1, "{}")], "record_id bigint, body string")).explain()
+    assert "json_object_keys" not in capsys.readouterr().out
