@@ -50,6 +50,14 @@ def test_feed_records_arrive_with_the_next_run(spark):
     assert utc == {("z", START + dt.timedelta(days=d)): run for d, run in expected.items()} | {("y", START): None}
 
 
+def test_looking_up_the_next_run_does_not_reread_later_hours(spark, capsys):
+    """A window that reaches to the last row is computed anew for each row: quadratic in the hours."""
+    rows = spark.createDataFrame([("t", "z", START)], "tenant_ref string, zone_ref string, at timestamp")
+    timeline.first_run_from(rows, timeline.run_order(runs_at(spark, run_a=2)), F.col("at")).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding$(), -1" in plan and "unboundedfollowing" not in plan
+
+
 def test_assets_end_at_the_first_run_after_thirty_silent_days(spark):
     ordered = timeline.run_order(runs_at(spark, r1=0, r2=30, r3=31, r4=32, r5=70))
     seen = sightings(spark, ("one", "r1", 0, "10.0.0.1", None, None), ("two", "r4", 32, "10.0.0.1", None, None))
