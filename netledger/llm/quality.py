@@ -2,7 +2,7 @@
 
 A Bradley-Terry model gives every document a strength, linear in features of its whole text,
 such that the better document of a pair is likely the stronger one. It is fitted by logistic
-loss on feature differences between good and bad documents. A document is called good when
+loss on feature differences between good and bad documents, all labelled ones taking part. A document is called good when
 its strength exceeds the quantile of strengths that matches the share of bad documents.
 """
 
@@ -14,12 +14,16 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netledger.llm.utf8 import CHUNK_BYTES, text_bytes, word_hashes
+from netledger.session import materialize
 
-SAMPLE_PER_LABEL = 4000
+#: The least number of pairs to learn from, however few the documents.
 PAIRS = 40_000
 CUT = 0.3
 #: Groups of bytes whose shares are features: each ASCII sign alone, digits, capitals, small
@@ -72,33 +76,78 @@ class QualityModel:
     threshold: float
 
 
-def fit_quality_model(features: np.ndarray, good: np.ndarray, good_share: float, seed: int = 11,
-                      epochs: int = 60) -> QualityModel:
-    """Fit the pairwise model; with only one kind of label every document scores as that kind."""
-    width = features.shape[1]
-    if not good.any() or good.all():
-        one = 5.0 if len(good) == 0 or good.all() else -5.0
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -one)
-    centre, spread = features.mean(0), features.std(0) + 1e-3
-    x = (features - centre) / spread
-    rng = np.random.default_rng(seed)
-    better = rng.choice(np.flatnonzero(good), PAIRS)
-    worse = rng.choice(np.flatnonzero(~good), PAIRS)
-    gaps = np.clip(x[better] - x[worse], -8, 8)
-    weights = np.zeros(width)
-    moment = np.zeros(width)
-    for epoch in range(epochs):
-        for rows in np.array_split(rng.permutation(PAIRS), 40):
-            pull = 1 / (1 + np.exp(np.clip(gaps[rows] @ weights, -30, 30)))
-            moment = 0.9 * moment + gaps[rows].T @ pull / len(rows) - 1e-3 * weights
-            weights += 0.05 * (1 - epoch / epochs) * moment
-    strengths = np.clip(x, -8, 8) @ weights
-    # The sample holds equally many of both labels at most; weigh it back to the real shares.
-    share = np.where(good, good_share / good.mean(), (1 - good_share) / (1 - good.mean()))
-    order = np.argsort(strengths)
-    place = np.searchsorted(np.cumsum(share[order]) / share.sum(), 1 - good_share)
-    place = min(max(place, 1), len(order) - 1)
-    return QualityModel(centre, spread, weights, float(strengths[order[place - 1:place + 1]].mean()))
+def labelled_features(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Features of every labelled text with its ``quality`` and its ``place`` among that kind, from 0.
+
+    There is one row per id and label, however often the id repeats in ``docs``. Rows lie in the
+    order of a hash of their ids, so places follow no order of the corpus. They come from a row's
+    number in its partition and the partitions' counts.
+    """
+
+    @F.arrow_udf("array<float>")
+    def features(column: pa.Array) -> pa.Array:
+        return pa.array(list(text_features(column).astype(np.float32)), pa.list_(pa.float32()))
+
+    rows = materialize(docs.select("doc_id", features("text").alias("features")).join(known.distinct(), "doc_id")
+                       .groupBy("doc_id", "quality").agg(F.min("features").alias("features"))
+                       .orderBy("quality", F.xxhash64("doc_id"), "doc_id")
+                       .select("quality", "features", F.monotonically_increasing_id().alias("row"))
+                       .withColumn("part", F.shiftright("row", 33)))
+    before = Window.partitionBy("quality").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy("quality", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+             .select("quality", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
+    return rows.join(F.broadcast(parts), ["quality", "part"]).select(
+        "quality", "features", (F.col("row") - F.col("first") + F.col("earlier")).alias("place"))
+
+
+def fit_quality_model(labelled: DataFrame) -> QualityModel:
+    """Fit the pairwise model to all rows of ``labelled_features``.
+
+    Every document of the more frequent kind meets one of the other kind, and all of those have
+    their turn; few documents meet several times, for ``PAIRS`` pairs in all. With only one kind of
+    label every document scores as that kind.
+    """
+    sizes = {row["quality"]: row["n"] for row in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    width = N_GROUPS + 7
+    if len(sizes) < 2:
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 5.0 if 0 in sizes else -5.0)
+    found = labelled.select(Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("s")).first()["s"]
+    centre, spread = found["mean"].toArray(), found["std"].toArray() + 1e-3
+
+    def scaled(column: pa.Array) -> np.ndarray:
+        return np.clip((column.flatten().to_numpy().reshape(len(column), width) - centre) / spread, -8, 8)
+
+    @F.arrow_udf("array<double>")
+    def gap(these: pa.Array, those: pa.Array) -> pa.Array:
+        return pa.array(list(np.clip(scaled(these) - scaled(those), -8, 8)), pa.list_(pa.float64()))
+
+    rare, frequent = sorted((0, 1), key=sizes.__getitem__)
+    meetings = -(-PAIRS // sizes[frequent])
+    others = labelled.where(F.col("quality") == rare).select(F.col("place").alias("other"), F.col("features").alias("those"))
+    pairs = (labelled.where(F.col("quality") == frequent)
+             .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(meetings - 1))))
+             .withColumn("other", (F.col("place") + F.col("turn")) % sizes[rare]).join(others, "other"))
+    # Half of the pairs are turned round, as a classifier needs both outcomes.
+    turned = (F.col("place") + F.col("turn")) % 2 == 1
+    these, those = F.col("features"), F.col("those")
+    gaps = pairs.select(
+        F.when(turned, float(rare)).otherwise(float(frequent)).alias("label"),
+        array_to_vector(gap(F.when(turned, those).otherwise(these), F.when(turned, these).otherwise(those))).alias("features"))
+    # Every step of the fit reads all pairs: as few tasks as keep all cores busy.
+    gaps = gaps.coalesce(gaps.sparkSession.sparkContext.defaultParallelism)
+    fit = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-3, maxIter=30, tol=1e-4).fit(gaps)
+    weights = fit.coefficients.toArray()
+
+    @F.arrow_udf("double")
+    def strength(column: pa.Array) -> pa.Array:
+        return pa.array(scaled(column) @ weights)
+
+    # Halfway between the strongest of as many documents as are bad, and the next one.
+    strengths = labelled.select(strength("features").alias("strength"))
+    share = (sizes[0] - 0.5) / sum(sizes.values())
+    low = strengths.agg(F.percentile_approx("strength", share, 100_000)).first()[0]
+    high = strengths.where(F.col("strength") > low).agg(F.min("strength")).first()[0]
+    return QualityModel(centre, spread, weights, low if high is None else (low + high) / 2)
 
 
 def quality_scorer(model: QualityModel) -> Callable[[Column], Column]:
@@ -117,29 +166,10 @@ def quality_scorer(model: QualityModel) -> Callable[[Column], Column]:
 def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.3) to ``docs``.
 
-    ``labelled`` has doc_id and quality (1 good, 0 bad). At most ``SAMPLE_PER_LABEL`` rows of
-    each label, chosen by hash of doc_id, train the model; all labels set the quantile. Null
-    texts score as empty ones.
+    ``labelled`` has doc_id and quality (1 good, 0 bad). All labelled documents train the model
+    and set the quantile. Null texts score as empty ones.
     """
     known = labelled.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
-    shares = {row["quality"]: row["n"] for row in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    chosen = None
-    for label in (0, 1):
-        some = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_LABEL)
-        chosen = some if chosen is None else chosen.unionByName(some)
-
-    @F.arrow_udf("array<double>")
-    def features(column: pa.Array) -> pa.Array:
-        return pa.array(list(text_features(column)), pa.list_(pa.float64()))
-
-    # One row per id and label, however often the id repeats in ``docs``.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "quality", features("text").alias("features"))
-              .groupBy("doc_id", "quality").agg(F.min("features").alias("features")).collect())
-    sample.sort(key=lambda row: (row["doc_id"], row["quality"], row["features"]))
-    width = N_GROUPS + 7
-    model = fit_quality_model(np.array([row["features"] for row in sample]).reshape(len(sample), width),
-                              np.array([row["quality"] == 1 for row in sample], bool),
-                              shares.get(1, 0) / max(sum(shares.values()), 1))
+    model = fit_quality_model(labelled_features(docs, known))
     return (docs.withColumn("score", quality_scorer(model)("text"))
             .withColumn("predicted", (F.col("score") >= CUT).cast("int")))

@@ -143,6 +143,20 @@ def test_quality_is_right_on_held_out_documents(spark, small_dir, odd_docs):
     assert quality.score_quality(odd_docs, labels.limit(0)).where("score between 0 and 1").count() == len(ODD) + 2
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Made-up texts: only one in a hundred bad ones shows that a question mark is bad, too."""
+    n = 12_000
+    text = F.when(F.col("id") % 2 == 0, "Good text.").when(F.col("id") % 200 == 1, "Good text?").otherwise("Bad text!")
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"))
+    marks = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    learned = quality.labelled_features(docs, marks)
+    places = {row["quality"]: row for row in learned.groupBy("quality").agg(
+        F.count_distinct("place").alias("n"), F.min("place").alias("low"), F.max("place").alias("high")).collect()}
+    assert all((places[kind]["n"], places[kind]["low"], places[kind]["high"]) == (n // 2, 0, n // 2 - 1) for kind in (0, 1))
+    found = {(r["text"], r["predicted"]) for r in quality.score_quality(docs, marks).select("text", "predicted").distinct().collect()}
+    assert found == {("Good text.", 1), ("Good text?", 0), ("Bad text!", 0)}
+
+
 def test_held_out_is_a_fifth_by_checksum(spark):
     rows = spark.range(50).select("id", jobs.held_out("id").alias("out")).collect()
     assert all(row["out"] == (zlib.crc32(str(row["id"]).encode()) % 5 == 0) for row in rows)
