@@ -27,7 +27,7 @@ def narrowed(docs: DataFrame, *needed: str) -> tuple[DataFrame, list[Column]]:
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language is recognised; texts without letters go as well. If no
     document names its language, none can be learned, and all with letters stay."""
-    model = language.fit_language_model(language.labelled_sample(docs))
+    model = language.learned_language_model(docs)
     if not model.languages:
         return docs.where(language.has_letters())
     texts, columns = narrowed(docs, "doc_id", "text")

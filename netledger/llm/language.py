@@ -2,9 +2,9 @@
 
 A text is the average of the embeddings of its hashed byte 3- and 4-grams, and a linear
 softmax turns it into language probabilities. The model is fitted by stochastic gradient
-descent in numpy on a bounded number of labelled texts, of which tasks count the subwords. As the average and the softmax's
-input are both linear, prediction needs only one score per language and bucket; it reads
-whole texts in chunks.
+descent in numpy on a bounded number of labelled texts, of which tasks count the subwords; the
+fit is a task, too. As the average and the softmax's input are both linear, prediction needs
+only one score per language and bucket; it reads whole texts in chunks.
 """
 
 from __future__ import annotations
@@ -74,9 +74,9 @@ def subword_counts(text: str = "text") -> Column:
 Sample = list[tuple[str, np.ndarray, np.ndarray]]
 
 
-def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Sample:
-    """At most ``per_language`` texts of each language, chosen by hash of doc_id, as its name,
-    subword buckets and their counts.
+def sampled_subwords(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """Language, place, subword buckets and their counts of at most ``per_language`` texts of each
+    language, chosen by hash of doc_id.
 
     Each language's number of documents tells which hashes may be among its first ones, so that about twice
     the sample is ranked, however many rows and tasks there are.
@@ -87,14 +87,23 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     usable = docs.where("lang is not null and length(text) > 3")
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))  # the model has a column for each, too
     near = usable.join(F.broadcast(sizes), "lang").where(share * F.col("ids") <= 2 * per_language + 100)
-    rows = (near.select("lang", "doc_id", share.alias("share"), F.xxhash64("text").alias("text_hash"), subword_counts().alias("s"))
+    return (near.select("lang", "doc_id", share.alias("share"), F.xxhash64("text").alias("text_hash"), subword_counts().alias("s"))
             .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
-            .select("lang", "place", "s.*").toArrow())
+            .select("lang", "place", "s.*"))
+
+
+def sample_of(rows: pa.Table) -> Sample:
+    """The rows of ``sampled_subwords`` in order of language and place."""
     # Sorted by reference: the arrays stay where they arrived.
     order = sorted(range(len(rows)), key=list(zip(rows["lang"].to_pylist(), rows["place"].to_pylist(), strict=True)).__getitem__)
     return [(rows["lang"][i].as_py(), rows["buckets"][i].values.to_numpy(), rows["counts"][i].values.to_numpy()) for i in order]
 
 
+def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Sample:
+    """The sample that a model of ``docs`` learns from."""
+    return sample_of(sampled_subwords(docs, per_language).toArrow())
+
+
 def fit_language_model(sample: Sample, epochs: int = 4, rate: float = 3.0,
                        seed: int = 5) -> LanguageModel:
     """Fit embeddings and softmax by SGD; a tenth of the sample calibrates the scores.
@@ -154,6 +163,23 @@ def fit_language_model(sample: Sample, epochs: int = 4, rate: float = 3.0,
     return LanguageModel(languages, (embed @ weights).astype(np.float32), bias.astype(np.float32), scale, accepted)
 
 
+def learned_language_model(docs: DataFrame) -> LanguageModel:
+    """The model of the labelled texts in ``docs``. A task fits it to the sample, whose size is
+    bounded; only the model itself comes to the driver."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        model = fit_language_model(sample_of(rows))
+        return pa.table({"languages": pa.array([model.languages], pa.list_(pa.string())), "table": [model.table.tobytes()],
+                         "bias": [model.bias.tobytes()], "scale": [model.scale], "accepted": [model.accepted]})
+
+    found = sampled_subwords(docs).groupBy().applyInArrow(
+        fit, "languages array<string>, table binary, bias binary, scale double, accepted double").first()
+    if found is None:
+        return fit_language_model([])
+    return LanguageModel(found["languages"], np.frombuffer(found["table"], np.float32).reshape(BUCKETS, -1),
+                         np.frombuffer(found["bias"], np.float32), found["scale"], found["accepted"])
+
+
 def language_predictor(model: LanguageModel) -> Callable[[Column], Column]:
     """A function from a text column to a struct of ``lang`` and ``score``."""
 
@@ -201,7 +227,7 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     learned. ``rejected`` marks these and texts that score below the calibrated bound. Texts
     of fewer than four bytes get the most common pattern of the softmax's bias.
     """
-    return apply_language_model(docs, fit_language_model(labelled_sample(training)))
+    return apply_language_model(docs, learned_language_model(training))
 
 
 def has_letters(text: str = "text") -> Column:

@@ -132,6 +132,19 @@ def test_unlabelled_documents_with_letters_stay(spark, odd_docs):
     assert sorted(row["text"] for row in kept.collect()) == sorted(expected)
 
 
+def test_language_model_is_fitted_outside_the_driver(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    expected = language.fit_language_model(language.labelled_sample(docs))
+
+    def collected(*_):
+        raise AssertionError("the sample came to the driver")
+
+    monkeypatch.setattr(type(docs), "toArrow", collected)
+    model = language.learned_language_model(docs)
+    assert (model.languages, model.scale, model.accepted) == (expected.languages, expected.scale, expected.accepted)
+    assert np.array_equal(model.table, expected.table) and np.array_equal(model.bias, expected.bias)
+
+
 def test_quality_is_right_on_held_out_documents(spark, small_dir, odd_docs):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     found = jobs.document_quality(spark, small_dir).where("held_out").join(labels, "doc_id")
