@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,7 @@ from netledger.operators import identity, merge, timeline
 from netledger.operators.document_diff import apply_changes, document_diff
 from netledger.plans import jobs, timeline as plans
 from netledger.plans.inventory import Inventory
-from netledger.session import Scratch, materialize, new_store_path
+from netledger.session import Scratch, checkpoint_root, materialize, new_store_path
 from netledger.sources.store import TableStore
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -145,6 +146,18 @@ def test_diffs_lead_from_each_document_to_the_next(history):
     assert plans.log_changes(versions, store).count() == len(rows)
 
 
+def test_change_log_leaves_no_second_copy_on_disk(spark, history):
+    _, store, versions = history
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def copies():
+        return {*root.glob("netledger/scratch-*/changes")}
+
+    before = copies()
+    assert root.is_dir() and plans.log_changes(versions, store).count() > 0
+    assert copies() == before
+
+
 def test_diff_of_lists_and_labels(spark):
     old = ('{"labels":{"a/b~":"x","gone":"1"},"services":[{"port":1,"protocol":"tcp","states":["open"]},{"port":2,"protocol":"tcp"},'
            '{"port":3,"protocol":"tcp"}]}')
