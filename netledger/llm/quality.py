@@ -133,8 +133,9 @@ def fit_quality_model(labelled: DataFrame) -> QualityModel:
     gaps = pairs.select(
         F.when(turned, float(rare)).otherwise(float(frequent)).alias("label"),
         array_to_vector(gap(F.when(turned, those).otherwise(these), F.when(turned, these).otherwise(those))).alias("features"))
-    # Every step of the fit reads all pairs: as few tasks as keep all cores busy.
-    gaps = gaps.coalesce(gaps.sparkSession.sparkContext.defaultParallelism)
+    # Every step of the fit reads all pairs. Stored ones are read in few tasks; merging the tasks of
+    # the join instead would hold the sort buffers of all its partitions in one.
+    gaps = materialize(gaps)
     fit = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-3, maxIter=30, tol=1e-4).fit(gaps)
     weights = fit.coefficients.toArray()
 

@@ -170,6 +170,21 @@ def test_quality_learns_from_every_labelled_document(spark):
     assert found == {("Good text.", 1), ("Good text?", 0), ("Bad text!", 0)}
 
 
+def test_quality_fit_reads_stored_pairs(spark, monkeypatch):
+    """Tasks of the fit must not hold the join of the pairs: its sort buffers add up in each of them."""
+    plans, fit = [], quality.LogisticRegression.fit
+
+    def watched(self, pairs):
+        plans.append(pairs._jdf.queryExecution().optimizedPlan().toString())
+        return fit(self, pairs)
+
+    monkeypatch.setattr(quality.LogisticRegression, "fit", watched)
+    docs = spark.createDataFrame([(1, "Good text."), (2, "BAD!!! bad"), (3, "A text.")], "doc_id long, text string")
+    marks = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, quality int")
+    assert quality.score_quality(docs, marks).where("predicted = 1").count() == 2
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_held_out_is_a_fifth_by_checksum(spark):
     rows = spark.range(50).select("id", jobs.held_out("id").alias("out")).collect()
     assert all(row["out"] == (zlib.crc32(str(row["id"]).encode()) % 5 == 0) for row in rows)
