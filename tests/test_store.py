@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from netledger.operators import observations
 from netledger.plans import pipeline
 from netledger.plans.inventory import Inventory
+from netledger.session import SHUFFLE_CLEANUP_CONF, materialize
 from netledger.sources.store import TableStore
 
 KEY = ["tenant_ref", "zone_ref", "run_id"]
@@ -70,3 +73,35 @@ def test_folders_grow_with_writes_and_not_with_runs(spark, tmp_path):
     assert len([p for p in (tmp_path / "log").rglob("*") if p.is_dir()]) == 2
     assert sorted((int(r["run_id"]), r["n"]) for r in store.read("log").collect()) == [(i, 2 if i < 3 else 1) for i in range(40)]
     assert before.filter("n = 1").count() == 40
+
+
+def test_a_write_leaves_no_shuffle_files_and_no_changed_setting(spark, tmp_path):
+    store, before = TableStore(spark, str(tmp_path)), spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).agg(F.count("*").alias("n"))
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f.name() for f in iterate(blocks.getAllBlocks()) if f.name().startswith("shuffle_")}
+
+    def iterate(seq):
+        return (seq.apply(i) for i in range(seq.size()))
+
+    kept = shuffle_files()
+    store.publish(rows, "current")
+    store.publish_all({"a": rows, "b": rows}, "several")
+    store.write_partitions(rows, "log", ["k"])
+    materialize(rows)
+    for _ in range(50):  # files are removed in the background
+        if shuffle_files() <= kept:
+            break
+        time.sleep(0.1)
+    assert shuffle_files() <= kept
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF, None) == before
+
+
+def test_the_last_write_is_read_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for n in (1, 2):
+        store.write_partitions(spark.createDataFrame([(f"r{n}", n)], "run_id string, n int"), "log", ["run_id"])
+    assert [tuple(r) for r in store.read_last_write("log").collect()] == [("r2", 2)]
+    assert store.read("log").count() == 2
