@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from netledger.operators import feeds
 
 # Made-up feed records for the test.
@@ -80,3 +82,19 @@ def test_each_record_is_written_out_as_text_only_to_look_for_deep_nulls(spark, c
     """Field names come from the parsed body; writing every object as text again doubled the work."""
     feeds.check_json_records(spark.createDataFrame([(1, "{}")], "record_id bigint, body string")).explain()
     assert "json_object_keys" not in capsys.readouterr().out
+
+
+def test_only_records_without_problems_are_found_sound_by_type(spark):
+    """Made-up records: the quick look may leave a sound record to the full check, but never pass a bad one."""
+    changes = [{"subject__names": x} for x in (["a", None], ["a", 5], [["a"]], "a", ["null"])]
+    changes += [{"subject__addresses": x} for x in ([{"ip": "1"}, {"ip": 5}], [{"ip": "1"}, "b"], [{"ip": "1", "x": "y"}], [None])]
+    changes += [{"services": x} for x in ([{"port": 22}, {"port": 2.5}], [{"port": 22}, {"port": "22"}], [{"cpe": ["a"]}, {"cpe": ["a", 1]}])]
+    changes += [{"labels": x} for x in ({"a": 1}, {"a": None}, {"a": "b", "c": {"d": "e"}}, {"a: STRING, b": 1})]
+    changes += [{key: "x"} for key in ("", "observation_id: STRING, run_id", "observation_id, run_id", "os_guess", "schema_version")]
+    bodies = [_variant(**c) for c in changes] + ["{", "[]", '"a"', "null", json.dumps(GOOD)[:-1] + ', "labels": {}}']
+    rows = spark.createDataFrame([(b,) for b in [*bodies, json.dumps(GOOD)]], "body string")
+    v = F.try_parse_json("body")
+    found = rows.select("body", feeds._surely_sound(F.col("body"), v).alias("sound"), feeds._variant_errors(v).alias("errors"),
+                        feeds.json_record_errors(F.col("body")).alias("reported")).collect()
+    assert [r.body for r in found if r.sound] == [json.dumps(GOOD)]
+    assert all(r.errors == r.reported for r in found)

@@ -11,6 +11,7 @@ from netledger.plans import pipeline
 from netledger.plans.inventory import Inventory
 from netledger.session import SHUFFLE_CLEANUP_CONF, materialize
 from netledger.sources.store import TableStore
+from netledger.sources.tables import TABLE_SCHEMAS, table_path
 
 KEY = ["tenant_ref", "zone_ref", "run_id"]
 
@@ -105,3 +106,13 @@ def test_the_last_write_is_read_alone(spark, tmp_path):
         store.write_partitions(spark.createDataFrame([(f"r{n}", n)], "run_id string, n int"), "log", ["run_id"])
     assert [tuple(r) for r in store.read_last_write("log").collect()] == [("r2", 2)]
     assert store.read("log").count() == 2
+
+
+def test_observations_are_worked_out_once_before_they_are_split(spark, tmp_path):
+    """Valid rows, rejects and asset ids come from stored columns, not from parsed hosts and records again."""
+    for name in ("scan_runs", "scan_shards", "scan_payloads", "source_records"):
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    inv = Inventory(spark, str(tmp_path))
+    for rows in (inv.scan_valid, inv.scan_quarantine, inv.feed_valid, inv.feed_quarantine, inv.resolved):
+        assert "lambdafunction" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        assert rows.count() == 0
