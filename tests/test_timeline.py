@@ -158,6 +158,16 @@ def test_change_log_leaves_no_second_copy_on_disk(spark, history):
     assert copies() == before
 
 
+def test_history_by_scope_is_read_from_the_store_alone(spark):
+    seen = sightings(spark, ("obs-0001", "run-0001", 1, "10.0.0.1", "02:00:00:00:00:01", "a"))
+    inv = SimpleNamespace(runs=runs_at(spark, **{"run-0001": 1}), resolved=seen)
+    store = TableStore(spark, new_store_path(spark, "by_scope"))
+    versions = plans.build_history(inv, store, by_scope=True)
+    changes = plans.log_changes(versions, store, by_scope=True)
+    assert versions.count() == changes.count() == 1
+    assert all(Path(store.root).name in file for rows in (versions, changes) for file in rows.inputFiles())
+
+
 def test_diff_of_lists_and_labels(spark):
     old = ('{"labels":{"a/b~":"x","gone":"1"},"services":[{"port":1,"protocol":"tcp","states":["open"]},{"port":2,"protocol":"tcp"},'
            '{"port":3,"protocol":"tcp"}]}')
